@@ -32,6 +32,22 @@ def rank_rows(df: DataFrame, order, name: str = "rank") -> DataFrame:
             .drop("_rp", "_ri", "_off"))
 
 
+def prefix_sum(df: DataFrame, order, value: str, name: str, inclusive: bool = True) -> DataFrame:
+    """Running total of ``value`` in ``order`` over the whole table (range-partitioned, no single task)."""
+    cols = _as_cols(order)
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+    ranged = df.repartitionByRange(parts, *cols).withColumn("_rp", F.spark_partition_id())
+    frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_rs", F.coalesce(
+        F.sum(value).over(Window.partitionBy("_rp").orderBy(*cols).rowsBetween(*frame)), F.lit(0)))
+    totals = ranged.groupBy("_rp").agg(F.sum(value).alias("_rt"))
+    offsets = totals.select(
+        "_rp", F.sum("_rt").over(Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
+    return (local.join(offsets, "_rp")
+            .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rs"))
+            .drop("_rp", "_rs", "_off"))
+
+
 def top_n(df: DataFrame, order, n: int, name: str = "rank") -> DataFrame:
     """The first n rows in ``order`` with their rank (a distributed top-k, then a tiny window)."""
     cols = _as_cols(order)
