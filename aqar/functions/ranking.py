@@ -48,6 +48,14 @@ def prefix_sum(df: DataFrame, order, value: str, name: str, inclusive: bool = Tr
             .drop("_rp", "_rs", "_off"))
 
 
+def average_rank(df: DataFrame, col: str, name: str) -> DataFrame:
+    """Ascending rank of ``col`` with ties sharing their mean rank (1-based), via counts per value."""
+    counts = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    below = prefix_sum(counts, ["_v"], "_c", "_below", inclusive=False)
+    ranks = below.select("_v", (F.col("_below") + (F.col("_c") + 1) / 2.0).alias(name))
+    return df.join(ranks, df[col].eqNullSafe(ranks["_v"]), "left").drop("_v")
+
+
 def top_n(df: DataFrame, order, n: int, name: str = "rank") -> DataFrame:
     """The first n rows in ``order`` with their rank (a distributed top-k, then a tiny window)."""
     cols = _as_cols(order)
