@@ -90,7 +90,7 @@ def validate_projects(conformed: DataFrame) -> DataFrame:
         ("bad_date", bad_date),
     ]
     reasons = F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks])))
-    keep = [k for k in ("source_file", "source_row") if k in conformed.columns]
+    keep = [k for k in ("source_file", "source_row", "fetch_id", "page_no", "record_no") if k in conformed.columns]
     return conformed.select(
         "_pos", *keep,
         *[out[k].alias(k) for k in TEXT_CELLS],
@@ -98,20 +98,24 @@ def validate_projects(conformed: DataFrame) -> DataFrame:
     ).withColumn("is_valid", F.size("reasons") == 0)
 
 
-def clean_projects(validated: DataFrame) -> DataFrame:
-    """Keep the first valid row per project_id (source order) and add derived columns."""
+def clean_projects(validated: DataFrame, group_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the first valid row per project_id (source order) and add derived columns.
+
+    ``group_keys`` (for example ``fetch_id``) deduplicate within each group instead.
+    """
     base = [k for k in TEXT_CELLS if k != "project_id"]
     first = (validated.filter("is_valid")
-             .groupBy("project_id")
+             .groupBy(*group_keys, "project_id")
              .agg(F.min_by(F.struct(*base), F.col("_pos")).alias("v"))
-             .select("project_id", *[F.col("v." + k).alias(k) for k in base]))
-    return enrich_projects(first)
+             .select(*group_keys, "project_id", *[F.col("v." + k).alias(k) for k in base]))
+    return enrich_projects(first, group_keys)
 
 
-def enrich_projects(df: DataFrame) -> DataFrame:
+def enrich_projects(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed columns plus duration, start year, status flags and total assets."""
     dur = F.datediff(F.col("project_end_date"), F.col("project_start_date"))
     out = df.select(
+        *extra,
         F.col("project_id").cast("long").alias("project_id"),
         "project_name", "master_project_en",
         F.col("area_id").cast("long").alias("area_id"), "area_name_en",
