@@ -56,9 +56,13 @@ def status_map() -> Column:
     return F.create_map(*[F.lit(x) for kv in STATUS_CODES.items() for x in kv])
 
 
-def normalise_status(c) -> Column:
-    """Readable status: known codes by case-insensitive lookup, other text title-cased."""
-    s = ustrip(c)
+def normalise_status(c, stripped: bool = False) -> Column:
+    """Readable status: known codes by case-insensitive lookup, other text title-cased.
+
+    Give a column reference (it is used several times); pass ``stripped=True``
+    when white space was already removed.
+    """
+    s = col_of(c) if stripped else ustrip(c)
     mapped = F.try_element_at(status_map(), F.upper(s))
     out = F.coalesce(mapped, title_case(s))
     return F.when(s.isNull() | (s == ""), F.lit(None).cast("string")).otherwise(out)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqar.functions.numbers import is_whole, parse_date, parse_number, truncate_to_long
-from aqar.functions.text import OFFPLAN_STATUSES, READY_STATUSES, clean_cell, normalise_status
+from aqar.functions.text import MISSING_MARKERS, OFFPLAN_STATUSES, READY_STATUSES, normalise_status, ustrip
 
 TEXT_CELLS = ("project_id", "project_name", "master_project_en", "area_id", "area_name_en",
               "developer_id", "developer_name", "master_developer_name", "project_status",
@@ -49,51 +49,61 @@ def validate_projects(conformed: DataFrame) -> DataFrame:
 
     Blank, ``NaN`` and ``NaT`` cells are missing. Ids and counts truncate toward
     zero; missing counts and percent are 0; percent is clamped to 0..100.
+    Built as three narrow projections (strip, parse, check) so every regular
+    expression runs once per cell.
     """
-    c = {k: clean_cell(F.col(k)) for k in TEXT_CELLS}
-    pid_num = parse_number(c["project_id"])
+    keep = [k for k in ("source_file", "source_row", "fetch_id", "page_no", "record_no") if k in conformed.columns]
+    stripped = conformed.select("_pos", *keep, *[ustrip(F.col(k)).alias(k) for k in TEXT_CELLS])
+    cells = stripped.select("_pos", *keep, *[
+        F.when(F.col(k).isin(*MISSING_MARKERS), F.lit(None).cast("string")).otherwise(F.col(k)).alias(k)
+        for k in TEXT_CELLS])
+    numeric = ["project_id", "area_id", "developer_id", "percent_completed", *COUNTS]
+    dates = ["project_start_date", "project_end_date"]
+    parsed = cells.select("*", *[parse_number(F.col(k)).alias("_n_" + k) for k in numeric],
+                          *[parse_date(F.col(k)).alias("_d_" + k) for k in dates],
+                          normalise_status(F.col("project_status"), stripped=True).alias("_status"))
+    n = {k: F.col("_n_" + k) for k in numeric}
     out = {
-        "project_id": F.when(is_whole(pid_num), pid_num.try_cast("long")),
-        "project_name": c["project_name"],
-        "master_project_en": c["master_project_en"],
-        "area_id": truncate_to_long(parse_number(c["area_id"])),
-        "area_name_en": c["area_name_en"],
-        "developer_id": truncate_to_long(parse_number(c["developer_id"])),
-        "developer_name": c["developer_name"],
-        "master_developer_name": c["master_developer_name"],
-        "project_status": normalise_status(c["project_status"]),
-        "project_type": c["project_type"],
-        "percent_completed": F.least(F.greatest(F.coalesce(parse_number(c["percent_completed"]), F.lit(0.0)),
-                                                F.lit(0.0)), F.lit(100.0)),
-        "project_start_date": parse_date(c["project_start_date"]),
-        "project_end_date": parse_date(c["project_end_date"]),
+        "project_id": F.when(is_whole(n["project_id"]), n["project_id"].try_cast("long")),
+        "project_name": F.col("project_name"),
+        "master_project_en": F.col("master_project_en"),
+        "area_id": truncate_to_long(n["area_id"]),
+        "area_name_en": F.col("area_name_en"),
+        "developer_id": truncate_to_long(n["developer_id"]),
+        "developer_name": F.col("developer_name"),
+        "master_developer_name": F.col("master_developer_name"),
+        "project_status": F.col("_status"),
+        "project_type": F.col("project_type"),
+        "percent_completed": F.least(F.greatest(F.coalesce(n["percent_completed"], F.lit(0.0)), F.lit(0.0)),
+                                     F.lit(100.0)),
+        "project_start_date": F.col("_d_project_start_date"),
+        "project_end_date": F.col("_d_project_end_date"),
     }
     for k in COUNTS:
-        out[k] = F.coalesce(truncate_to_long(parse_number(c[k])), F.lit(0))
-    numeric_present = ["area_id", "developer_id", "percent_completed", *COUNTS]
+        out[k] = F.coalesce(truncate_to_long(n[k]), F.lit(0))
+    typed = parsed.select("*", *[out[k].alias("_o_" + k) for k in TEXT_CELLS])
     bad_number = F.lit(False)
-    for k in numeric_present:
-        bad_number = bad_number | (c[k].isNotNull() & parse_number(c[k]).isNull())
+    for k in ["area_id", "developer_id", "percent_completed", *COUNTS]:
+        bad_number = bad_number | (F.col(k).isNotNull() & F.col("_n_" + k).isNull())
     bad_date = F.lit(False)
-    for k in ("project_start_date", "project_end_date"):
-        bad_date = bad_date | (c[k].isNotNull() & parse_date(c[k]).isNull())
+    for k in dates:
+        bad_date = bad_date | (F.col(k).isNotNull() & F.col("_d_" + k).isNull())
     negative = F.lit(False)
     for k in COUNTS:
-        negative = negative | (out[k] < 0)
+        negative = negative | (F.col("_o_" + k) < 0)
     checks = [
-        ("bad_project_id", out["project_id"].isNull()),
-        ("missing_area", out["area_name_en"].isNull()),
-        ("missing_developer", out["developer_name"].isNull()),
-        ("missing_status", out["project_status"].isNull()),
+        ("bad_project_id", F.col("_o_project_id").isNull()),
+        ("missing_area", F.col("_o_area_name_en").isNull()),
+        ("missing_developer", F.col("_o_developer_name").isNull()),
+        ("missing_status", F.col("_o_project_status").isNull()),
         ("negative_count", negative),
         ("bad_number", bad_number),
         ("bad_date", bad_date),
     ]
     reasons = F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks])))
-    keep = [k for k in ("source_file", "source_row", "fetch_id", "page_no", "record_no") if k in conformed.columns]
-    return conformed.select(
+    return typed.select(
         "_pos", *keep,
-        *[out[k].alias(k) for k in TEXT_CELLS],
+        *[F.col("_o_" + k).alias(k) for k in TEXT_CELLS],
         reasons.alias("reasons"),
     ).withColumn("is_valid", F.size("reasons") == 0)
 

@@ -26,13 +26,23 @@ def _reflect_double(cls: str, method: str, *args: Column) -> Column:
     return F.reflect(F.lit(cls), F.lit(method), *args).cast("double")
 
 
+def _finite_or(x: Column, default: float) -> Column:
+    """The value when finite, else ``default``: the library takes primitive doubles and rejects NULL."""
+    x = x.cast("double")
+    return F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), F.lit(default)).otherwise(x)
+
+
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
-    return _reflect_double("org.apache.commons.math3.special.Beta", "regularizedBeta",
-                           x.cast("double"), a.cast("double"), b.cast("double"))
+    """I_x(a, b); NULL when an argument is NULL or not finite."""
+    ok = x.isNotNull() & a.isNotNull() & b.isNotNull() & ~F.isnan(x) & ~F.isnan(a) & ~F.isnan(b)
+    return F.when(ok, _reflect_double("org.apache.commons.math3.special.Beta", "regularizedBeta",
+                                      _finite_or(x, 0.5), _finite_or(a, 1.0), _finite_or(b, 1.0)))
 
 
 def erfc(x: Column) -> Column:
-    return _reflect_double("org.apache.commons.math3.special.Erf", "erfc", x.cast("double"))
+    """Complementary error function; NULL for NULL input."""
+    return F.when(x.isNotNull() & ~F.isnan(x),
+                  _reflect_double("org.apache.commons.math3.special.Erf", "erfc", _finite_or(x, 0.0)))
 
 
 def _u_counts(n1: int, n2: int) -> list[int]:

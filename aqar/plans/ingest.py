@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from aqar.operators import projects as P
 from aqar.operators import transactions as TX
 from aqar.operators.quality import validation_report
-from aqar.session import store_root
+import os
+
+from aqar.session import materialize, store_root
 from aqar.sinks.store import TableStore
 from aqar.sources.tables import read_table
 
@@ -19,22 +20,32 @@ def store(spark: SparkSession) -> TableStore:
 
 # ---- lazy building blocks shared by the analytics jobs -------------------------------
 
+def _key(data_dir: str, what: str) -> tuple:
+    return (what, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
+
+
 def validated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TX.validate_transactions(read_table(spark, data_dir, "deal_stats"))
+    """deal_stats with typed cells, reason codes and validity (materialised once per session)."""
+    return materialize(spark, _key(data_dir, "validated_transactions"),
+                       lambda: TX.validate_transactions(read_table(spark, data_dir, "deal_stats")))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean transactions derived from the raw statistics (lazy, not stored)."""
-    return TX.clean_transactions(validated_transactions(spark, data_dir))
+    """Clean transactions derived from the raw statistics (materialised once per session)."""
+    return materialize(spark, _key(data_dir, "clean_transactions"),
+                       lambda: TX.clean_transactions(validated_transactions(spark, data_dir)))
 
 
 def validated_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.validate_projects(P.conform_register(read_table(spark, data_dir, "project_rows")))
+    """project_rows with typed cells, reason codes and validity (materialised once per session)."""
+    return materialize(spark, _key(data_dir, "validated_register"), lambda: P.validate_projects(
+        P.conform_register(read_table(spark, data_dir, "project_rows"))))
 
 
 def clean_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean projects derived from the raw register (lazy, not stored)."""
-    return P.clean_projects(validated_register(spark, data_dir))
+    """Clean projects derived from the raw register (materialised once per session)."""
+    return materialize(spark, _key(data_dir, "clean_projects"),
+                       lambda: P.clean_projects(validated_register(spark, data_dir)))
 
 
 # ---- jobs that write --------------------------------------------------------------------
@@ -42,34 +53,26 @@ def clean_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, deduplicate and clean deal_stats; store the clean table, quarantine and report."""
     st = store(spark)
-    validated = validated_transactions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        st.publish("clean_transactions", TX.clean_transactions(validated))
-        st.publish("quarantine_transactions", TX.transaction_quarantine(validated))
-        st.publish("report_transactions",
-                   validation_report(validated, "transactions", ["source_row"]))
-    finally:
-        validated.unpersist()
+    validated = validated_transactions(spark, data_dir)
+    st.publish("clean_transactions", clean_transactions(spark, data_dir))
+    st.publish("quarantine_transactions", TX.transaction_quarantine(validated))
+    st.publish("report_transactions", validation_report(validated, "transactions", ["source_row"]))
     return st.read("clean_transactions")
 
 
 def load_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform, validate, deduplicate and enrich project_rows; store clean table, quarantine and report."""
     st = store(spark)
-    validated = validated_register(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = P.clean_projects(validated)
-        st.publish("clean_projects", clean)
-        st.publish("quarantine_projects", P.project_quarantine(validated))
-        report = validation_report(validated, "projects", ["source_file", "source_row"])
-        st.publish("report_projects", report)
-        accepted = report.first()["accepted"]
-        loaded = st.read("clean_projects").count()
-        st.publish("dedup_log_projects", spark.createDataFrame(
-            [("projects", accepted, loaded, accepted - loaded)],
-            "dataset string, accepted long, loaded long, duplicates_dropped long"))
-    finally:
-        validated.unpersist()
+    validated = validated_register(spark, data_dir)
+    st.publish("clean_projects", clean_projects(spark, data_dir))
+    st.publish("quarantine_projects", P.project_quarantine(validated))
+    report = validation_report(validated, "projects", ["source_file", "source_row"])
+    st.publish("report_projects", report)
+    accepted = report.first()["accepted"]
+    loaded = st.read("clean_projects").count()
+    st.publish("dedup_log_projects", spark.createDataFrame(
+        [("projects", accepted, loaded, accepted - loaded)],
+        "dataset string, accepted long, loaded long, duplicates_dropped long"))
     return st.read("clean_projects")
 
 

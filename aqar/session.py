@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.driver.memory": "8g",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -60,3 +61,30 @@ def store_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return shared_dir(spark) + "/aqar-store"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's checkpoint folder at the shared folder when it has none."""
+    root = shared_dir(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root + "/checkpoints")
+    return root
+
+
+_MATERIALIZED: dict = {}
+
+
+def materialize(spark: SparkSession, key: tuple, build):
+    """A DataFrame computed once per session and key, with its lineage cut by a reliable checkpoint.
+
+    Shared inputs (validated and cleaned tables) feed many jobs; checkpointing
+    them into the shared folder keeps every downstream plan short, lets
+    multi-pass jobs rescan a small materialised table instead of recomputing
+    the cleaning, and survives the loss of executors.
+    """
+    ensure_checkpoint_dir(spark)
+    k = (id(spark.sparkContext._jsc), spark.conf.get("spark.checkpoint.dir", None)) + tuple(key)
+    if k not in _MATERIALIZED:
+        _MATERIALIZED[k] = build().checkpoint(eager=True)
+    return _MATERIALIZED[k]

@@ -11,6 +11,7 @@ Old versions are kept; nothing is deleted.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,27 +37,60 @@ def fingerprint(df: DataFrame) -> tuple[int, str]:
 
 
 class TableStore:
-    """Named tables under one root folder, replaced atomically by version."""
+    """Named tables under one root folder, replaced atomically by version.
+
+    The commit log is a folder of small marker files, one per commit, whose
+    names carry the table, commit time and version; listing it through the
+    Hadoop FileSystem API needs no Spark job and works on any shared store.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = self.root + "/_commits"
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path)
-        except Exception:
-            return None
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    # -- commit log -------------------------------------------------------------------------
+    def _records(self, table: str | None = None) -> list[dict]:
+        log = self._Path(self.log_path)
+        if not self._fs.exists(log):
+            return []
+        out = []
+        for status in self._fs.listStatus(log):
+            name = status.getPath().getName()
+            if not name.endswith(".json") or name.startswith("."):
+                continue
+            if table is not None and not name.startswith(_safe(table) + "~"):
+                continue
+            stream = self._fs.open(status.getPath())
+            try:
+                data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+            finally:
+                stream.close()
+            rec = json.loads(data.decode("utf-8"))
+            if table is None or rec["table"] == table:
+                out.append(rec)
+        return out
+
+    def _commits(self):
+        recs = self._records()
+        return self.spark.createDataFrame(
+            [(r["table"], r["version"], r["path"], r.get("rows"), r.get("fingerprint"),
+              _dt.datetime.fromisoformat(r["committed_at"])) for r in recs], COMMIT_SCHEMA) if recs else None
+
+    def records(self, table: str) -> list[dict]:
+        """All commit records of a table, oldest first."""
+        return sorted(self._records(table), key=lambda r: (r["committed_at"], r["version"]))
 
     def current(self, table: str):
-        """The latest commit record of a table, or None."""
-        log = self._commits()
-        if log is None:
+        """The latest commit record of a table (as a Row), or None."""
+        recs = self.records(table)
+        if not recs:
             return None
-        rows = (log.filter(F.col("table") == table)
-                .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
-        return rows[0] if rows else None
+        from pyspark.sql import Row
+        return Row(**recs[-1])
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
@@ -79,26 +113,38 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        record = {
-            "table": table, "version": version, "path": path, "rows": n,
-            "fingerprint": fp, "committed_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
-        }
+        record = {"table": table, "version": version, "path": path, "rows": n, "fingerprint": fp,
+                  "committed_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()}
         self._append_commit(record)
         return {**record, "changed": True}
 
     def _append_commit(self, record: dict) -> None:
-        row = self.spark.createDataFrame([record], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").json(self.log_path)
+        rec = dict(record)
+        if isinstance(rec.get("committed_at"), _dt.datetime):
+            rec["committed_at"] = rec["committed_at"].isoformat()
+        name = f"{_safe(rec['table'])}~{rec['committed_at'].replace(':', '')}~{uuid.uuid4().hex[:8]}.json"
+        final = self._Path(f"{self.log_path}/{name}")
+        tmp = self._Path(f"{self.log_path}/.{name}.tmp")
+        out = self._fs.create(tmp, False)
+        try:
+            out.write(bytearray(json.dumps(rec).encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(tmp, final):
+            raise OSError(f"could not commit {final}")
 
     def append(self, table: str, df: DataFrame) -> str:
-        """Add rows to an append-only table (one folder per batch, each committed)."""
+        """Add rows to an append-only table (one folder per batch)."""
         version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{table}/batch={version}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
-        except Exception:
+        if not self._fs.exists(self._Path(f"{self.root}/{table}")):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
+
+
+def _safe(name: str) -> str:
+    return "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in name)
