@@ -19,8 +19,9 @@ def _load() -> dict[str, str]:
     out = {}
     for p in sorted(SQL_DIR.glob("[!_]*.sql")):
         text = p.read_text()
-        for name, body in parts.items():
-            text = text.replace("{" + name + "}", "(" + body.strip().rstrip(";") + ")")
+        for _ in range(5):
+            for name, body in parts.items():
+                text = text.replace("{" + name + "}", "(" + body.strip().rstrip(";") + ")")
         out[p.stem] = text
     return out
 
