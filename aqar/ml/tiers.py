@@ -40,7 +40,7 @@ def segment_areas(summary: DataFrame, k: int = 4, starts: int = 10, seed: int =
         m = km.fit(z)
         return m.summary.trainingCost, i, m
 
-    with ThreadPoolExecutor(max_workers=min(starts, 4)) as pool:
+    with ThreadPoolExecutor(max_workers=starts) as pool:
         fitted = list(pool.map(fit, range(starts)))
     best = min(fitted, key=lambda x: (x[0], x[1]))[2]
     out = best.transform(z).withColumn("cluster", F.col("cluster").cast("int"))

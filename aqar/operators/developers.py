@@ -49,8 +49,8 @@ def developer_reputation(pr: DataFrame, min_projects: int = 1) -> DataFrame:
     """Track record per developer and a score from delivery, completion and log-scaled size."""
     prof = developer_profile(pr).filter(F.col("n_projects") >= min_projects)
     log_units = F.log1p(F.col("total_units").cast("double"))
-    lo = prof.select(F.min(F.log1p(F.col("total_units").cast("double")))).scalar()
-    hi = prof.select(F.max(F.log1p(F.col("total_units").cast("double")))).scalar()
+    bounds = prof.select(F.struct(F.min(log_units).alias("lo"), F.max(log_units).alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     scale = (log_units - lo) / (hi - lo + F.lit(1e-9)) * 100
     scored = prof.withColumn(
         "reputation_score",

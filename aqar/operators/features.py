@@ -43,9 +43,9 @@ def type_categories(pr: DataFrame) -> DataFrame:
 def build_features(pr: DataFrame) -> DataFrame:
     """The twelve features and the completion target per project, NULLs filled with exact medians."""
     agg = developer_aggregates(pr)
-    glob = pr.agg(F.avg(F.col("is_delivered").cast("double")).alias("gd"), F.avg("percent_completed").alias("gp"))
-    g_del = glob.select("gd").scalar()
-    g_pct = glob.select("gp").scalar()
+    glob = pr.select(F.struct(F.avg(F.col("is_delivered").cast("double")).alias("gd"),
+                              F.avg("percent_completed").alias("gp"))).scalar()
+    g_del, g_pct = glob.getField("gd"), glob.getField("gp")
     j = pr.join(agg, "developer_name").join(type_categories(pr), "project_type", "left")
     one = F.col("_n") <= 1
     loo_del = F.when(one, g_del * 100).otherwise(
@@ -68,12 +68,9 @@ def build_features(pr: DataFrame) -> DataFrame:
 
 def median_impute(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace NULL (and NaN) in each column by that column's exact median; an all-NULL column gets 0."""
-    meds = df.agg(*[F.median(F.col(c)).alias(c) for c in cols])
-    out = df
-    for c in cols:
-        m = meds.select(F.coalesce(F.col(c), F.lit(0.0))).scalar()
-        out = out.withColumn(c, F.when(F.col(c).isNull() | F.isnan(c), m).otherwise(F.col(c)))
-    return out
+    meds = df.select(F.struct(*[F.coalesce(F.median(F.col(c)), F.lit(0.0)).alias(c) for c in cols])).scalar()
+    return df.withColumns({c: F.when(F.col(c).isNull() | F.isnan(c), meds.getField(c)).otherwise(F.col(c))
+                           for c in cols})
 
 
 def developer_reference(pr: DataFrame) -> DataFrame:
@@ -89,11 +86,11 @@ def developer_reference(pr: DataFrame) -> DataFrame:
     g = pr.agg((F.avg(F.col("is_delivered").cast("double")) * 100).alias("d"),
                F.avg("percent_completed").alias("p"),
                F.median(F.col("planned_duration_days").cast("double")).alias("dur"))
-    m = dev.agg(F.median("dev_n_projects").alias("n"), F.median("dev_total_units").alias("u"))
+    m = dev.select(F.struct(F.median("dev_n_projects").alias("n"), F.median("dev_total_units").alias("u"))).scalar()
     fallback = g.select(F.lit("fallback").alias("kind"), F.lit(None).cast("string").alias("developer_name"),
                         F.col("d").alias("dev_delivered_rate"), F.col("p").alias("dev_avg_completion"),
-                        m.select("n").scalar().alias("dev_n_projects"),
-                        m.select("u").scalar().alias("dev_total_units"),
+                        m.getField("n").alias("dev_n_projects"),
+                        m.getField("u").alias("dev_total_units"),
                         F.col("dur").alias("planned_duration_days"))
     return rows.unionByName(fallback)
 
@@ -187,12 +184,13 @@ def featurize_requests(valid_requests: DataFrame, reference: DataFrame, categori
     dev = reference.filter(F.col("kind") == "developer").select(
         "developer_name", F.col("dev_n_projects").alias("_n"), F.col("dev_total_units").alias("_u"),
         F.col("dev_delivered_rate").alias("_d"), F.col("dev_avg_completion").alias("_p"))
-    fb = reference.filter(F.col("kind") == "fallback")
-    fb_n = fb.select(F.max("dev_n_projects")).scalar()
-    fb_u = fb.select(F.max("dev_total_units")).scalar()
-    fb_d = fb.select(F.max("dev_delivered_rate")).scalar()
-    fb_p = fb.select(F.max("dev_avg_completion")).scalar()
-    fb_dur = fb.select(F.max("planned_duration_days")).scalar()
+    fb_row = (reference.filter(F.col("kind") == "fallback")
+              .select(F.struct(*[F.max(c).alias(c) for c in ("dev_n_projects", "dev_total_units",
+                                                              "dev_delivered_rate", "dev_avg_completion",
+                                                              "planned_duration_days")])).scalar())
+    fb_n, fb_u = fb_row.getField("dev_n_projects"), fb_row.getField("dev_total_units")
+    fb_d, fb_p = fb_row.getField("dev_delivered_rate"), fb_row.getField("dev_avg_completion")
+    fb_dur = fb_row.getField("planned_duration_days")
     j = req.join(dev, "developer_name", "left").join(categories, "project_type", "left")
     counts = [F.col(c).cast("double").alias(c) for c in COUNTS]
     total = sum((F.col(c).cast("double") for c in COUNTS), F.lit(0.0))

@@ -96,9 +96,9 @@ def compare_samples(samples: DataFrame, comparison: str) -> DataFrame:
         F.sum(F.col("ca") * (F.col("_below") + (F.col("c") + 1) / 2.0)).alias("rank_sum_a"),
         F.sum(F.col("c") * F.col("c") * F.col("c") - F.col("c")).alias("tie_term"),
         F.max("c").alias("max_tie"))
-    r = mom.select("*", rank_stats.select("rank_sum_a").scalar().alias("rank_sum_a"),
-                   rank_stats.select("tie_term").scalar().alias("tie_term"),
-                   rank_stats.select("max_tie").scalar().alias("max_tie"))
+    rs = rank_stats.select(F.struct("rank_sum_a", "tie_term", "max_tie")).scalar()
+    r = mom.select("*", rs.getField("rank_sum_a").alias("rank_sum_a"), rs.getField("tie_term").alias("tie_term"),
+                   rs.getField("max_tie").alias("max_tie"))
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     se2 = safe_div(F.col("var_a"), na) + safe_div(F.col("var_b"), nb)
     t = safe_div(F.col("mean_a") - F.col("mean_b"), F.sqrt(se2))

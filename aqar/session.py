@@ -86,5 +86,7 @@ def materialize(spark: SparkSession, key: tuple, build):
     ensure_checkpoint_dir(spark)
     k = (id(spark.sparkContext._jsc), spark.conf.get("spark.checkpoint.dir", None)) + tuple(key)
     if k not in _MATERIALIZED:
-        _MATERIALIZED[k] = build().checkpoint(eager=True)
+        df = build().persist()
+        _MATERIALIZED[k] = df.checkpoint(eager=True)
+        df.unpersist()
     return _MATERIALIZED[k]
