@@ -30,9 +30,13 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every character Python's str.isspace() accepts: Unicode white space plus the ASCII separators.
+WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+
+
 def ustrip(c) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_of(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.trim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def collapse_ws(c) -> Column:

@@ -114,9 +114,13 @@ def clean_projects(validated: DataFrame, group_keys: tuple[str, ...] = ()) -> Da
     ``group_keys`` (for example ``fetch_id``) deduplicate within each group instead.
     """
     base = [k for k in TEXT_CELLS if k != "project_id"]
-    first = (validated.filter("is_valid")
-             .groupBy(*group_keys, "project_id")
-             .agg(F.min_by(F.struct(*base), F.col("_pos")).alias("v"))
+    # Valid rows sort before invalid ones, so each group's minimum is its first valid row when it has
+    # one; folding validity into the ordering (rather than filtering first) keeps the validation
+    # expressions from being evaluated twice by filter push-down.
+    order = F.struct((~F.col("is_valid")).alias("_invalid"), F.col("_pos"))
+    first = (validated.groupBy(*group_keys, "project_id")
+             .agg(F.min_by(F.struct("is_valid", *base), order).alias("v"))
+             .filter(F.col("v.is_valid") & F.col("project_id").isNotNull())
              .select(*group_keys, "project_id", *[F.col("v." + k).alias(k) for k in base]))
     return enrich_projects(first, group_keys)
 

@@ -13,6 +13,7 @@ def _tx(spark, rows):
 
 
 def test_transaction_rules_and_keep_first(spark):
+    # Made-up statistics rows, including deliberately broken cells.
     rows = [
         (0, "2020", "First Quarter", "1", "Units", "Sales", "Value", "100"),
         (1, "2020", "First Quarter", "", "Units", "Sales", "Number", " 4 "),      # number from the label
@@ -55,6 +56,7 @@ def _pr_rows(spark, rows):
 
 
 def test_project_coercion_and_rejections(spark):
+    # Made-up register rows, including deliberately broken cells.
     ok = dict(area_name_en="Dune Bay", developer_name="Dev A", project_status="ACTIVE")
     rows = [
         dict(source_file="a", source_row=0, project_id="1", no_of_units="3.7", percent_completed="150", **ok),

@@ -35,7 +35,8 @@ def test_plain_numbers_only(spark):
 
 
 def test_truncation_toward_zero(spark):
-    f = lambda c: truncate_to_long(parse_number(c))
+    def f(c):
+        return truncate_to_long(parse_number(c))
     assert _one(spark, f, "3.7") == 3
     assert _one(spark, f, "-3.7") == -3
 
