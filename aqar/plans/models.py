@@ -26,7 +26,6 @@ from aqar.operators import market as M
 from aqar.plans.ingest import clean_projects, store
 from aqar.plans.market import summary
 from aqar.sinks.store import fingerprint
-from aqar.sources.tables import read_table
 
 RUNS_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("bundle_path", T.StringType()),
@@ -99,7 +98,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_features(spark: SparkSession, data_dir: str, lookups: dict) -> DataFrame:
-    valid = FE.validate_requests(read_table(spark, data_dir, "predict_requests"))
+    from aqar.plans.analysis import validate_requests
+    valid = validate_requests(spark, data_dir)
     return FE.featurize_requests(valid, lookups["developer_reference"], lookups["type_categories"]), valid
 
 
