@@ -75,18 +75,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 _MATERIALIZED: dict = {}
 
 
-def materialize(spark: SparkSession, key: tuple, build):
-    """A DataFrame computed once per session and key, with its lineage cut by a reliable checkpoint.
-
-    Shared inputs (validated and cleaned tables) feed many jobs; checkpointing
-    them into the shared folder keeps every downstream plan short, lets
-    multi-pass jobs rescan a small materialised table instead of recomputing
-    the cleaning, and survives the loss of executors.
+def materialize(spark: SparkSession, key: tuple, build, as_table: bool = True):
+    """A DataFrame computed once per session and key, with its lineage cut.
+
+    Shared inputs (validated and cleaned tables) feed many jobs. They are
+    written once as a Parquet table in the shared folder and read back, so every
+    downstream plan is short, multi-pass jobs rescan a materialised table
+    instead of recomputing the cleaning, the scan keeps column pruning and
+    filter push-down, and the result survives the loss of executors. Frames
+    with types Parquet cannot hold use a reliable checkpoint instead.
     """
-    ensure_checkpoint_dir(spark)
+    root = ensure_checkpoint_dir(spark)
     k = (id(spark.sparkContext._jsc), spark.conf.get("spark.checkpoint.dir", None)) + tuple(key)
     if k not in _MATERIALIZED:
-        df = build().persist()
-        _MATERIALIZED[k] = df.checkpoint(eager=True)
-        df.unpersist()
+        df = build()
+        if as_table:
+            import uuid
+            name = "-".join(str(p).strip("/").replace("/", "_") for p in key)[-120:]
+            path = f"{root}/materialized/{name}-{uuid.uuid4().hex[:12]}"
+            df.write.parquet(path)
+            _MATERIALIZED[k] = spark.read.parquet(path)
+        else:
+            df = df.persist()
+            _MATERIALIZED[k] = df.checkpoint(eager=True)
+            df.unpersist()
     return _MATERIALIZED[k]
