@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Unicode white space as Python's str.strip() removes it.
 _WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
 _ANY_WS_RUN = rf"{_WS}+"
 
 # Cell text that stands for an empty cell in the register extracts.

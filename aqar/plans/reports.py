@@ -13,9 +13,6 @@ from aqar.plans.market import summary
 from aqar.plans.projects import AS_OF
 from aqar.sources import workbook as WB
 
-REPORT_SCHEMA = "section string, rank int, label string, metric string, value double, text string"
-
-
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row dashboard headline: momentum, pipeline, risk, stalled projects, peak supply year, coverage."""
     pr = ingest.clean_projects(spark, data_dir)
