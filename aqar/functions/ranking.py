@@ -1,10 +1,12 @@
-"""Ranks and sequence numbers over whole tables without a single-task window.
+"""Ranks and running totals over whole tables without a single-task window.
 
-``rank_rows`` numbers rows 1..n in a total order. The table is range-partitioned
-on the order keys (Spark samples the key distribution), each partition numbers
-its own rows with a window partitioned by the partition id, and a small table of
-per-partition counts (one row per partition) turns local numbers into global
-ones. No task ever holds more than its own range partition.
+``number_rows`` numbers rows 1..n in a total order and adds running totals. The
+table is range-partitioned and sorted on the order keys, each row notes its
+partition and its place in it, and that copy is written once to the shared
+folder. Ranks, partition counts and partition totals all come from the written
+copy: a recomputed range partitioning may draw other limits, and offsets of one
+partitioning don't fit the rows of another. Only one row per partition meets in
+one task. No task ever holds more than its own range partition.
 """
 
 from __future__ import annotations
@@ -12,52 +14,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqar.session import stored
+
+PLACE_BITS = 33  # monotonically_increasing_id: partition above, place in it below
+
 
 def _as_cols(order) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def rank_rows(df: DataFrame, order, name: str = "rank") -> DataFrame:
-    """Add ``name`` = 1..n following ``order`` (give a total order: end with a unique key)."""
-    cols = _as_cols(order)
-    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    ranged = df.repartitionByRange(parts, *cols).withColumn("_rp", F.spark_partition_id())
-    local = ranged.withColumn("_ri", F.row_number().over(Window.partitionBy("_rp").orderBy(*cols)))
-    counts = ranged.groupBy("_rp").agg(F.count(F.lit(1)).alias("_rn"))
-    offsets = counts.select(
-        "_rp", (F.sum("_rn").over(Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"))
-    return (local.join(offsets, "_rp")
-            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_ri")).cast("int"))
-            .drop("_rp", "_ri", "_off"))
-
-
-def prefix_sum(df: DataFrame, order, value: str, name: str, inclusive: bool = True) -> DataFrame:
-    """Running total of ``value`` in ``order`` over the whole table (range-partitioned, no single task)."""
+def number_rows(df: DataFrame, order, rank: str | None = None, totals: dict[str, str] | None = None) -> DataFrame:
+    """Add ``rank`` = 1..n (long) and, for each ``{name: column}``, the running total up to and with the row.
+
+    ``order`` should end with a unique key; rows that tie get different ranks in no fixed order.
+    """
     cols = _as_cols(order)
+    totals = totals or {}
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    ranged = df.repartitionByRange(parts, *cols).withColumn("_rp", F.spark_partition_id())
-    frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_rs", F.coalesce(
-        F.sum(value).over(Window.partitionBy("_rp").orderBy(*cols).rowsBetween(*frame)), F.lit(0)))
-    totals = ranged.groupBy("_rp").agg(F.sum(value).alias("_rt"))
-    offsets = totals.select(
-        "_rp", F.sum("_rt").over(Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
-    return (local.join(offsets, "_rp")
-            .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rs"))
-            .drop("_rp", "_rs", "_off"))
+    placed = stored(
+        df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
+        .withColumn("_at", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_at", PLACE_BITS))
+        .withColumn("_place", F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))).drop("_at"), "ranged")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
+                                       *[F.sum(c).alias(f"_t_{n}") for n, c in totals.items()])
+    offsets = sums.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n"),
+                          *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_t_{n}") for n in totals])
+    if totals:
+        so_far = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+        placed = placed.select("*", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(n) for n, c in totals.items()])
+    out = placed.join(F.broadcast(offsets), "_part")  # one row per partition
+    if rank:
+        out = out.withColumn(rank, F.col("_n") + F.col("_place") + 1)
+    for n in totals:
+        out = out.withColumn(n, F.col(n) + F.col(f"_t_{n}"))
+    return out.drop("_part", "_place", "_n", *[f"_t_{n}" for n in totals])
+
+
+def rank_rows(df: DataFrame, order, name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1..n following ``order`` (give a total order: end with a unique key)."""
+    return number_rows(df, order, rank=name).withColumn(name, F.col(name).cast("int"))
 
 
 def average_rank(df: DataFrame, col: str, name: str) -> DataFrame:
     """Ascending rank of ``col`` with ties sharing their mean rank (1-based), via counts per value."""
     counts = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    below = prefix_sum(counts, ["_v"], "_c", "_below", inclusive=False)
-    ranks = below.select("_v", (F.col("_below") + (F.col("_c") + 1) / 2.0).alias(name))
+    upto = number_rows(counts, ["_v"], totals={"_upto": "_c"})
+    ranks = upto.select("_v", (F.col("_upto") - (F.col("_c") - 1) / 2.0).alias(name))
     return df.join(ranks, df[col].eqNullSafe(ranks["_v"]), "left").drop("_v")
-
-
-def top_n(df: DataFrame, order, n: int, name: str = "rank") -> DataFrame:
-    """The first n rows in ``order`` with their rank (a distributed top-k, then a tiny window)."""
-    cols = _as_cols(order)
-    head = df.orderBy(*cols).limit(n)
-    return head.withColumn(name, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*cols)).cast("int"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from aqar.functions.numbers import safe_div
-from aqar.functions.ranking import prefix_sum
+from aqar.functions.ranking import number_rows
 
 EXACT_MAX = 8
 
@@ -91,10 +91,11 @@ def compare_samples(samples: DataFrame, comparison: str) -> DataFrame:
         F.var_samp(F.when(isa, F.col("x"))).alias("var_a"), F.var_samp(F.when(isb, F.col("x"))).alias("var_b"))
     # Mann-Whitney: counts per distinct value, running count of smaller values, average ranks.
     per_value = s.groupBy("x").agg(F.count_if(isa).alias("ca"), F.count(F.lit(1)).alias("c"))
-    ranked = prefix_sum(per_value, ["x"], "c", "_below", inclusive=False)
+    ranked = number_rows(per_value, ["x"], totals={"_upto": "c"})
+    ties = F.col("c").cast("double")
     rank_stats = ranked.agg(
-        F.sum(F.col("ca") * (F.col("_below") + (F.col("c") + 1) / 2.0)).alias("rank_sum_a"),
-        F.sum(F.col("c") * F.col("c") * F.col("c") - F.col("c")).alias("tie_term"),
+        F.sum(F.col("ca") * (F.col("_upto") - (F.col("c") - 1) / 2.0)).alias("rank_sum_a"),
+        F.sum(ties * ties * ties - ties).alias("tie_term"),
         F.max("c").alias("max_tie"))
     rs = rank_stats.select(F.struct("rank_sum_a", "tie_term", "max_tie")).scalar()
     r = mom.select("*", rs.getField("rank_sum_a").alias("rank_sum_a"), rs.getField("tie_term").alias("tie_term"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -72,6 +73,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def stored(df, name: str = "step"):
+    """The rows of ``df`` written once to the shared folder and read back.
+
+    Cuts the lineage, fixes what a recomputation could change, survives the loss
+    of executors, and lets later joins start from a plain scan, whose shuffles
+    AQE can split when a key is hot.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _MATERIALIZED: dict = {}
 
 
@@ -90,7 +104,6 @@ def materialize(spark: SparkSession, key: tuple, build, as_table: bool = True):
     if k not in _MATERIALIZED:
         df = build()
         if as_table:
-            import uuid
             name = "-".join(str(p).strip("/").replace("/", "_") for p in key)[-120:]
             path = f"{root}/materialized/{name}-{uuid.uuid4().hex[:12]}"
             df.write.parquet(path)

@@ -1,5 +1,7 @@
 import math
 
+from pyspark.sql import functions as F
+
 from aqar.operators.stats import _u_counts, compare_samples
 
 
@@ -31,3 +33,10 @@ def test_ties_use_normal_approximation_and_zero_variance(spark):
     assert r["t_pvalue"] is None and r["significant_5pct"] is False
     assert r["cohens_d"] is None
     assert r["mw_pvalue"] is None or abs(r["mw_pvalue"] - 1.0) < 1e-12
+
+
+def test_millions_of_equal_values_still_give_a_p_value(spark):
+    same = spark.range(3_000_000).select(F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("sample"),
+                                         F.when(F.col("id") < 10, 5.0).otherwise(100.0).alias("x"))
+    r = compare_samples(same, "ties").first()
+    assert r["n_a"] == r["n_b"] == 1_500_000 and 0 <= r["mw_pvalue"] <= 1

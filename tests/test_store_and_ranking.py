@@ -3,7 +3,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aqar.functions.ranking import average_rank, prefix_sum, rank_rows
+from aqar.functions.ranking import average_rank, number_rows, rank_rows
 from aqar.sinks.store import TableStore
 
 
@@ -26,9 +26,15 @@ def test_rank_rows_matches_a_global_row_number(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_prefix_sum_and_average_rank(spark):
+def test_ranks_and_totals_are_gapless_over_many_rows_with_extra_columns(spark):
+    n = 1_000_000
+    df = spark.range(n).select(((F.col("id") * 7919) % n).alias("k"), F.lit("x").alias("note"), F.lit(2).alias("w"))
+    got = number_rows(df, ["k"], rank="r", totals={"upto": "w"})
+    bad = got.filter((F.col("r") != F.col("k") + 1) | (F.col("upto") != 2 * F.col("r"))).count()
+    assert bad == 0 and got.select("r").distinct().count() == n
+
+
+def test_average_rank_shares_ties(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (2.0,), (3.0,), (None,)], "x double")
     ranks = sorted((r["x"], r["rk"]) for r in average_rank(df.filter("x is not null"), "x", "rk").collect())
     assert ranks == [(1.0, 1.0), (2.0, 2.5), (2.0, 2.5), (3.0, 4.0)]
-    ps = prefix_sum(spark.createDataFrame([(i, 1) for i in range(10)], "i int, c int"), ["i"], "c", "s", False)
-    assert sorted((r["i"], r["s"]) for r in ps.collect()) == [(i, i) for i in range(10)]
