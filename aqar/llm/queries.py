@@ -5,16 +5,19 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqar.llm import exact_dedup, sharding, token_counts, vector_search
+from aqar.llm import exact_dedup, mixing, near_dedup, packing, passage_dedup, quality, sharding, token_counts, vector_search
 from aqar.session import shared_dir
 from aqar.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
 NEIGHBOURS = 20
 QUERY_STEP = 20
+LEAST_QUALITY = 0.3
+TEXT_END = 2
+LANGUAGE_WEIGHTS = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}  # shares of words to train on
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +60,49 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     digests = docs.select("doc_id", F.sha2(exact_dedup.without_space(F.col("text")), 256).alias("text_sha256"))
     return exact_dedup.exact_groups(docs).join(digests, "doc_id")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles with another of the group."""
+    return near_dedup.near_groups(_documents(spark, data_dir))
+
+
+def held_out() -> Column:
+    """A fifth of the documents, by a hash of the id, from which no label is learned."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.LineModel:
+    """The line model fitted on labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").filter(~held_out())
+    return quality.fit_on_table(_documents(spark, data_dir), labels)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document and whether it passes."""
+    scored = quality.score_documents(_documents(spark, data_dir), quality_model(spark, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, as ids with an end mark each, packed into sequences of 4096 ids."""
+    return packing.pack(_documents(spark, data_dir), tokenizer_path("word_bpe_49k.json"), end_id=TEXT_END)
+
+
+def language_model(spark: SparkSession, data_dir: str) -> mixing.DomainModel:
+    """A classifier of languages, fitted on the documents that the label table lists."""
+    docs = _documents(spark, data_dir)
+    listed = read_table(spark, data_dir, "labels").select("doc_id").distinct()
+    return mixing.fit_domains(docs.join(listed, "doc_id", "left_semi").withColumn("domain", F.col("lang")))
+
+
+def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to take each document so that the languages reach their target shares of words."""
+    return mixing.document_rates(_documents(spark, data_dir), language_model(spark, data_dir), LANGUAGE_WEIGHTS)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without passages of 50 words that an earlier document has."""
+    return passage_dedup.drop_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
