@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqar.llm import exact_dedup, mixing, near_dedup, packing, passage_dedup, quality, sharding, token_counts, vector_search
+from aqar.llm import byte_dedup, exact_dedup, mixing, near_dedup, packing, passage_dedup, quality, sharding, token_counts, vector_search
 from aqar.session import shared_dir
 from aqar.sources.tables import read_table
 
@@ -106,3 +106,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without passages of 50 words that an earlier document has."""
     return passage_dedup.drop_repeated_passages(_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without strings of 50 bytes that an earlier document has."""
+    return byte_dedup.drop_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -90,7 +90,7 @@ def chunks(texts, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Chunk]]:
     part: list[bytes] = []
     first = size = 0
     for i, t in enumerate(texts):
-        part.append(t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"")
+        part.append(t.encode("utf-8", "surrogatepass") if isinstance(t, str) else bytes(t or b""))
         size += len(part[-1]) + 1
         if size >= limit:
             yield first, i + 1, Chunk(part)
