@@ -115,42 +115,42 @@ def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def interleave(transforms: list[np.ndarray], depth: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Merge transforms: the shard of each row in the order of the first ``depth`` bytes, and the rows' intervals.
+    """Merge transforms: their rows, numbered through, in the order of the first ``depth`` bytes, and the intervals.
 
     Rows of one interval (numbered from 0) share these bytes.
     """
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
     joined = np.concatenate(transforms)
-    interval = np.zeros(len(joined), np.int32)
-    byte = np.empty(len(joined), np.uint8)
+    longer, first = np.empty(len(joined), np.int32), 0  # the row of the suffix one byte longer, in the same shard
+    for t in transforms:
+        longer[first + np.argsort(t, kind="stable")] = np.arange(first, first + len(t))
+        first += len(t)
+    row, interval = np.arange(len(joined), dtype=np.int32), np.zeros(len(joined), np.int32)
     for _ in range(depth):
-        byte[np.argsort(shard, kind="stable")] = joined  # a shard's rows keep their order in every interleaving
+        byte = joined[row]
         to = np.argsort(byte, kind="stable")
-        shard, byte_, old = shard[to], byte[to], interval[to]
-        interval = np.append(0, np.cumsum((byte_[1:] != byte_[:-1]) | (old[1:] != old[:-1]), dtype=np.int32))
-    return shard, interval
+        row, byte, old = longer[row[to]], byte[to], interval[to]
+        interval[1:] = np.cumsum((byte[1:] != byte[:-1]) | (old[1:] != old[:-1]), dtype=np.int32)
+    return row, interval
 
 
 def first_documents(group: pd.DataFrame) -> pd.DataFrame:
     """For the windows low to high - 1 of each piece, the smallest document that has them, where that isn't its last."""
     group = group.sort_values(["mark", "id"])
-    least_size = max(SHARD_BYTES, int(group["piece"].str.len().sum()) // 60_000)
     shards, part, size = [], [], 0
     for k, p in enumerate(group["piece"]):
         part.append(k)
         size += len(p)
-        if size >= least_size:
+        if size >= SHARD_BYTES:
             shards.append(part)
             part, size = [], 0
     shards += [part] if part else []
     pieces, first, last = group["piece"].tolist(), group["first"].to_numpy(), group["last"].to_numpy()
     made = [transform([pieces[k] for k in s]) for s in shards]
-    shard, interval = interleave([t for t, _ in made])
+    row, interval = interleave([t for t, _ in made])
     size = np.array([len(p) for p in pieces])
     starts = np.cumsum(size + 1) - size - 1
     offset = np.cumsum([0] + [len(t) for t, _ in made[:-1]])
-    place = np.empty(len(shard), np.int64)
-    place[np.argsort(shard, kind="stable")] = np.concatenate([o + at for o, (_, at) in zip(offset, made)])
+    place = np.concatenate([o + at for o, (_, at) in zip(offset, made)])[row]
     piece = np.searchsorted(starts, place, "right") - 1
     low = np.full(interval[-1] + 1, np.iinfo(np.int64).max)
     np.minimum.at(low, interval, first[piece])
