@@ -73,16 +73,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df, name: str = "step"):
     """The rows of ``df`` written once to the shared folder and read back.
 
     Cuts the lineage, fixes what a recomputation could change, survives the loss
     of executors, and lets later joins start from a plain scan, whose shuffles
-    AQE can split when a key is hot.
+    AQE can split when a key is hot. The write's shuffle files go when it ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/steps/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
