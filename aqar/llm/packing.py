@@ -117,8 +117,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence: int = SEQU
     packed each on its own. Other columns are not read.
     """
     grade = F.ceil(F.col("length") / step).cast("int")
-    ranked = number_rows(cut_pieces(docs, tokenizer_file, end_id, sequence).withColumn("grade", grade),
-                         ["grade", "doc_id", "start"], rank="rank")
+    pieces = stored(cut_pieces(docs, tokenizer_file, end_id, sequence).withColumn("grade", grade), "pieces")
+    ranked = number_rows(pieces, ["grade", "doc_id", "start"], rank="rank")
     ranked = stored(ranked, "ranked-pieces")
     demand = {r["grade"]: r["count"] for r in ranked.groupBy("grade").count().collect()}  # sequence / step rows at most
     before = dict(zip(sorted(demand), np.cumsum([1] + [demand[g] for g in sorted(demand)]).tolist()))
