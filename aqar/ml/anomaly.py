@@ -43,15 +43,12 @@ def _unit_hash(*cols) -> F.Column:
 
 
 def sample_trees(df: DataFrame, key: str, features: list[str], n_trees: int, psi: int, seed: int,
-                 n_rows: int, pool_size: int = 16384) -> DataFrame:
-    """Rows of each tree's sample: (tree, features...), psi rows per tree."""
-    pool_frac = min(1.0, pool_size / max(n_rows, 1))
-    pool = df.filter(_unit_hash(F.lit(seed), F.col(key)) < pool_frac).select(key, *features)
-    expected_pool = max(1.0, n_rows * pool_frac)
-    take = min(1.0, 3.0 * psi / expected_pool)
+                 n_rows: int) -> DataFrame:
+    """Rows of each tree's sample: (tree, features...), psi rows per tree, each drawn from the whole table."""
+    take = min(1.0, 3.0 * psi / max(1, n_rows))
     trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
                      lambda t: _unit_hash(F.lit(seed), t, F.col(key)) < take)
-    exploded = pool.select("*", F.explode(trees).alias("tree"))
+    exploded = df.select(key, *features, F.explode(trees).alias("tree"))
     ranked = exploded.withColumn("_h", _unit_hash(F.lit(seed), F.col("tree"), F.col(key)))
     w = Window.partitionBy("tree").orderBy("_h", key)
     return ranked.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).drop("_r", "_h", key)

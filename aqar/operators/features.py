@@ -143,9 +143,9 @@ def validate_requests(raw: DataFrame) -> DataFrame:
     values = {}
     for k in ("no_of_units", "no_of_buildings", "no_of_villas", "no_of_lands"):
         x = num(k)
-        ok = ~present(k) | (is_num(k) & is_whole(x) & (x >= 0))
+        ok = ~present(k) | (is_num(k) & is_whole(x) & x.between(0, 2**31 - 1))
         checks.append((k, ~F.coalesce(ok, F.lit(False))))
-        values[k] = F.when(present(k), x).otherwise(F.lit(0.0)).cast("int")
+        values[k] = F.when(present(k), x).otherwise(F.lit(0.0)).try_cast("int")
     dur = num("planned_duration_days")
     dur_null = present("planned_duration_days") & (typ("planned_duration_days") == "VOID")
     dur_ok = ~present("planned_duration_days") | dur_null | (is_num("planned_duration_days") & (dur >= 0))
@@ -155,7 +155,7 @@ def validate_requests(raw: DataFrame) -> DataFrame:
     sy = num("start_year")
     sy_ok = ~present("start_year") | (is_num("start_year") & is_whole(sy) & sy.between(1990, 2100))
     checks.append(("start_year", ~F.coalesce(sy_ok, F.lit(False))))
-    values["start_year"] = F.when(present("start_year"), sy).otherwise(F.lit(2025.0)).cast("int")
+    values["start_year"] = F.when(present("start_year"), sy).otherwise(F.lit(2025.0)).try_cast("int")
     pt_t = typ("project_type")
     pt_ok = ~present("project_type") | pt_t.isin("STRING", "VOID")
     checks.append(("project_type", ~F.coalesce(pt_ok, F.lit(False))))

@@ -40,14 +40,10 @@ LETTERS = {
 }
 DROPPED = "ءعـًٌٍَُِّْٰ"
 
-# Arabic legal-form markers (company-type suffixes), with optional dots and spaces between letters.
-_SEP = r"\s*\.?\s*"
-LEGAL_FORMS = [
-    _SEP.join("شذمم"), _SEP.join("شمع"), _SEP.join("شمخ"), _SEP.join("ذمم"),
-    r"مساهمة\s+عامة", r"منطقة\s+حرة", r"منطقه\s+حره",
-]
-_AR_LETTER = r"[\x{0621}-\x{064A}]"
-LEGAL_FORM_PATTERN = (rf"(?<!{_AR_LETTER})\(?\s*(?:{'|'.join(LEGAL_FORMS)})\s*\.?\s*\)?\.?(?!{_AR_LETTER})")
+# Arabic legal-form markers: initials, with or without dots and spaces between them, and whole phrases.
+INITIALS = ["شذمم", "شمع", "شمخ", "ذمم"]
+PHRASES = ["مساهمة عامة", "منطقة حرة", "منطقه حره"]
+LEGAL_FORM_PATTERN = rf"\(?\s*(?:{'|'.join([r'[\s.]*'.join(x) for x in INITIALS] + PHRASES)})[\s.]*\)?\.?"
 
 
 def has_arabic(c) -> Column:

@@ -39,10 +39,13 @@ RUNS_SCHEMA = T.StructType([
 _LOCK = threading.Lock()
 
 
-def delivery_bundle(spark: SparkSession, data_dir: str):
-    """The trained completion model and its lookups for this input, training if none is stored."""
+def delivery_bundle(spark: SparkSession, data_dir: str, projects: DataFrame | None = None):
+    """The trained completion model and its lookups for this input, training if none is stored.
+
+    The input is ``projects``, or else the clean register of ``data_dir``.
+    """
     with _LOCK:
-        pr = clean_projects(spark, data_dir)
+        pr = clean_projects(spark, data_dir) if projects is None else projects
         feats = FE.build_features(pr).persist()
         _, fp = fingerprint(feats)
         st = store(spark)

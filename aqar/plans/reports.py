@@ -127,8 +127,8 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh, then (re)train the completion model and publish one versioned snapshot manifest."""
     from aqar.plans import models, refresh
     counts = refresh.etl_refresh(spark, data_dir).collect()
-    tm, _ = models.delivery_bundle(spark, data_dir)
     st = ingest.store(spark)
+    tm, _ = models.delivery_bundle(spark, data_dir, st.read("clean_projects"))
     rows = []
     for name in ("clean_transactions", "clean_projects", "report_transactions", "report_projects", "quarantine"):
         c = st.current(name)

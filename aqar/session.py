@@ -97,8 +97,19 @@ def stored(df, name: str = "step"):
 _MATERIALIZED: dict = {}
 
 
+def _files(spark: SparkSession, folder: str) -> tuple:
+    """Name, size and time of the files of the tables in a folder."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = list(fs.listStatus(at)) if fs.exists(at) else []
+    found += [f for d in found if d.isDirectory() for f in fs.listStatus(d.getPath())]
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found))
+
+
 def materialize(spark: SparkSession, key: tuple, build, as_table: bool = True):
-    """A DataFrame computed once per session and key, with its lineage cut.
+    """A DataFrame computed once per session, key and state of the input files, with its lineage cut.
+
+    A part of the key that is a path names a folder of input tables; when a file there changes, the result is computed anew.
 
     Shared inputs (validated and cleaned tables) feed many jobs. They are
     written once as a Parquet table in the shared folder and read back, so every
@@ -108,7 +119,8 @@ def materialize(spark: SparkSession, key: tuple, build, as_table: bool = True):
     with types Parquet cannot hold use a reliable checkpoint instead.
     """
     root = ensure_checkpoint_dir(spark)
-    k = (id(spark.sparkContext._jsc), spark.conf.get("spark.checkpoint.dir", None)) + tuple(key)
+    inputs = tuple(_files(spark, p) for p in key if isinstance(p, str) and "/" in p)
+    k = (id(spark.sparkContext._jsc), spark.conf.get("spark.checkpoint.dir", None), inputs) + tuple(key)
     if k not in _MATERIALIZED:
         df = build()
         if as_table:

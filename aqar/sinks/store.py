@@ -14,26 +14,27 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("table", T.StringType()),
-    T.StructField("version", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("fingerprint", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
+def content_sums(df: DataFrame) -> list[Column]:
+    """Aggregates for an order-independent content hash: row count and a wide sum of row hashes.
+
+    The hash function skips NULLs, so each row's hash also covers which of its columns are NULL.
+    """
+    cols = [F.col(c) for c in df.columns]
+    row_hash = F.xxhash64(*cols, *[c.isNull() for c in cols]).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h")]
 
 
 def fingerprint(df: DataFrame) -> tuple[int, str]:
-    """Order-independent content hash: row count plus a wide sum of row hashes."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
-    schema_tag = str(abs(hash(df.schema.simpleString())) % (10 ** 12))
-    r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h")).first()
-    return int(r["n"]), f"{r['n']}:{r['h']}:{schema_tag}:{df.schema.simpleString()}"
+    """Row count and content hash of ``df``."""
+    return _named(df, df.agg(*content_sums(df)).first().asDict())
+
+
+def _named(df: DataFrame, sums: dict) -> tuple[int, str]:
+    return int(sums["n"]), f"{sums['n']}:{sums['h']}:{df.schema.simpleString()}"
 
 
 class TableStore:
@@ -74,12 +75,6 @@ class TableStore:
                 out.append(rec)
         return out
 
-    def _commits(self):
-        recs = self._records()
-        return self.spark.createDataFrame(
-            [(r["table"], r["version"], r["path"], r.get("rows"), r.get("fingerprint"),
-              _dt.datetime.fromisoformat(r["committed_at"])) for r in recs], COMMIT_SCHEMA) if recs else None
-
     def records(self, table: str) -> list[dict]:
         """All commit records of a table, oldest first."""
         return sorted(self._records(table), key=lambda r: (r["committed_at"], r["version"]))
@@ -102,17 +97,22 @@ class TableStore:
         return self.spark.read.parquet(c["path"])
 
     def publish(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> dict:
-        """Replace a table's content; returns the commit record as a dict."""
-        n, fp = fingerprint(df)
-        cur = self.current(table)
-        if cur is not None and cur["fingerprint"] == fp:
-            return {**cur.asDict(), "changed": False}
+        """Replace a table's content; returns the commit record as a dict.
+
+        Writing and hashing are one pass. If the content turns out to be the current one, the new copy is removed.
+        """
+        sums = Observation()
         version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{table}/v={version}"
-        writer = df.write.mode("errorifexists")
+        writer = df.observe(sums, *content_sums(df)).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        n, fp = _named(df, sums.get)
+        cur = self.current(table)
+        if cur is not None and cur["fingerprint"] == fp:
+            self._fs.delete(self._Path(path), True)
+            return {**cur.asDict(), "changed": False}
         record = {"table": table, "version": version, "path": path, "rows": n, "fingerprint": fp,
                   "committed_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()}
         self._append_commit(record)

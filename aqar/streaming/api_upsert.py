@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from aqar.operators import projects as P
 from aqar.sources import api_pages as API
 from aqar.sinks.store import TableStore
-from aqar.streaming.batches import BatchLog
+from aqar.streaming.batches import BatchLog, stream_files
 
 CURRENT_COLUMNS = ("project_id", "fetch_id", "fetched_at", "project_name", "area_id", "area_name_en",
                    "developer_id", "developer_name", "master_developer_name", "project_status", "project_type",
@@ -82,9 +82,7 @@ def run(spark: SparkSession, source_path: str, store: TableStore, stream: str) -
     """Process every page available now (resuming from the checkpoint) and return the current table."""
     schema = spark.read.parquet(source_path).schema
     up = ApiUpsert(spark, store, stream, schema)
-    folder, file_name = source_path.rstrip("/").rsplit("/", 1)
-    q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("pathGlobFilter", file_name)
-         .parquet(folder)
+    q = (stream_files(spark, source_path, schema)
          .writeStream.foreachBatch(up.apply)
          .option("checkpointLocation", f"{store.root}/streams/{stream}/checkpoint")
          .trigger(availableNow=True).start())
