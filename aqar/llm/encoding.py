@@ -20,7 +20,7 @@ LETTERS_THEN_MARKS = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{
 SPACES_IN_A_ROW = re.compile(r"\s\s|\s\Z")
 UNMAPPED = re.compile("[\x00- \x7f-\xa0\xad]").search  # bytes that the byte alphabet shows as other characters
 LONGEST_KEPT = 14  # characters; longer pieces seldom come again
-MOST_KEPT = 1_000_000
+MOST_KEPT = 400_000
 
 
 class MergedRuns(dict):
