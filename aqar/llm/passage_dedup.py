@@ -12,7 +12,6 @@ words, and the smallest document of each hash keeps its copy.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
