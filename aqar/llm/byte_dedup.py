@@ -27,12 +27,12 @@ from aqar.session import stored
 
 WINDOW = 50
 GRAM = 20
-SHARD_BYTES = 1 << 17
-GROUP_BYTES = 4 << 20
+SHARD_BYTES = 1 << 16
+GROUP_BYTES = 1 << 20
 MARK_PIECES = 20_000  # different pieces of one mark that may meet in a task
 DIVISIONS = 3
 END = 255  # no byte of UTF-8
-PIECES = "mark long, doc_id long, start long, piece binary"
+PIECES = "mark long, doc_id long, start long, fresh boolean, piece binary"
 
 
 def window_marks(chunk: Chunk, division: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,6 +71,13 @@ def _pieces(chunk: Chunk, place, text, mark) -> Iterator[tuple[int, int, int, by
         yield m, t, a - int(chunk.start[t]), data[a:b + WINDOW]
 
 
+def _as_rows(rows: list[tuple[int, int, int, bytes]]) -> pd.DataFrame:
+    """Pieces as PIECES; one is ``fresh`` unless its document had the same before it."""
+    out = pd.DataFrame(rows, columns=["mark", "doc_id", "start", "piece"])
+    out.insert(3, "fresh", ~out.duplicated(["mark", "doc_id", "piece"]))
+    return out
+
+
 def _shared_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         for i, j, chunk in chunks(b["text"]):
@@ -79,8 +86,7 @@ def _shared_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             keep = np.concatenate([np.isin(mark[x:y], np.asarray(m, np.int64).view(U))
                                    for x, y, m in zip(cut[:-1], cut[1:], b["marks"].iloc[i:j])])
             ids = b["doc_id"].iloc[i:j].tolist()
-            yield pd.DataFrame([(m, ids[t], s, p) for m, t, s, p in _pieces(chunk, place[keep], text[keep], mark[keep])],
-                               columns=["mark", "doc_id", "start", "piece"])
+            yield _as_rows([(m, ids[t], s, p) for m, t, s, p in _pieces(chunk, place[keep], text[keep], mark[keep])])
 
 
 def _divide(division: int):
@@ -88,8 +94,8 @@ def _divide(division: int):
         for b in batches:
             for i, j, chunk in chunks(b["piece"]):
                 old, ids, start = (b[c].iloc[i:j].tolist() for c in ("mark", "doc_id", "start"))
-                rows = [(m ^ old[t], ids[t], start[t] + s, p) for m, t, s, p in _pieces(chunk, *window_marks(chunk, division))]
-                yield pd.DataFrame(rows, columns=["mark", "doc_id", "start", "piece"])
+                yield _as_rows([(m ^ old[t], ids[t], start[t] + s, p)
+                                for m, t, s, p in _pieces(chunk, *window_marks(chunk, division))])
     return cut
 
 
@@ -97,27 +103,27 @@ def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The Burrows-Wheeler transform of some pieces, each with an end sign, and where each row's suffix starts."""
     data = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)
     n = len(data)
-    rank = data.astype(np.int64)
-    ends = np.flatnonzero(data == END)
-    rank[ends] = END + np.arange(len(ends))
-    span = 1
+    key = np.zeros(n, np.int64)  # the first seven bytes, then twice as many in each round
+    for k in range(7):
+        key[:n - k] |= data[k:].astype(np.int64) << (8 * (6 - k))
+    span = 7
     while True:
-        ahead = np.zeros(n, np.int64)
-        ahead[:-span] = rank[span:] + 1
-        key = rank * (n + END + 2) + ahead
         order = np.argsort(key)
         new = np.append(0, np.cumsum(key[order][1:] != key[order][:-1]))
-        rank = np.empty(n, np.int64)
-        rank[order] = new
         if new[-1] == n - 1:
             return data[order - 1], order
+        rank = np.empty(n, np.int64)
+        rank[order] = new
+        key = rank * (n + 1)
+        key[:-span] += rank[span:] + 1
         span *= 2
 
 
 def interleave(transforms: list[np.ndarray], depth: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Merge transforms: their rows, numbered through, in the order of the first ``depth`` bytes, and the intervals.
+    """Merge transforms: the rows that share their first ``depth`` bytes with another, in order, and their intervals.
 
-    Rows of one interval (numbered from 0) share these bytes.
+    Rows are numbered through all transforms and intervals from 0. A row that differs from all others after some
+    bytes leaves the merge there: whatever stands before these bytes, the longer suffix differs too.
     """
     joined = np.concatenate(transforms)
     longer, first = np.empty(len(joined), np.int32), 0  # the row of the suffix one byte longer, in the same shard
@@ -129,13 +135,16 @@ def interleave(transforms: list[np.ndarray], depth: int = WINDOW) -> tuple[np.nd
         byte = joined[row]
         to = np.argsort(byte, kind="stable")
         row, byte, old = longer[row[to]], byte[to], interval[to]
-        interval[1:] = np.cumsum((byte[1:] != byte[:-1]) | (old[1:] != old[:-1]), dtype=np.int32)
+        new = np.ones(len(row) + 1, bool)
+        new[1:-1] = (byte[1:] != byte[:-1]) | (old[1:] != old[:-1])
+        shared = ~(new[:-1] & new[1:])
+        row, interval = row[shared], np.cumsum(new[:-1][shared], dtype=np.int32) - 1
     return row, interval
 
 
 def first_documents(group: pd.DataFrame) -> pd.DataFrame:
     """For the windows low to high - 1 of each piece, the smallest document that has them, where that isn't its last."""
-    group = group.sort_values(["mark", "id"])
+    group = group.drop_duplicates(["mark", "id"]).sort_values(["mark", "id"])
     shards, part, size = [], [], 0
     for k, p in enumerate(group["piece"]):
         part.append(k)
@@ -151,13 +160,12 @@ def first_documents(group: pd.DataFrame) -> pd.DataFrame:
     starts = np.cumsum(size + 1) - size - 1
     offset = np.cumsum([0] + [len(t) for t, _ in made[:-1]])
     place = np.concatenate([o + at for o, (_, at) in zip(offset, made)])[row]
-    piece = np.searchsorted(starts, place, "right") - 1
-    low = np.full(interval[-1] + 1, np.iinfo(np.int64).max)
-    np.minimum.at(low, interval, first[piece])
-    least = np.empty(len(place), np.int64)
-    least[place] = low[interval]
-    at = np.arange(len(place))
     owner = np.repeat(np.arange(len(pieces)), size + 1)
+    least = first[owner]
+    if len(place):
+        begins = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
+        least[place] = np.minimum.reduceat(least[place], begins)[interval]
+    at = np.arange(len(owner))
     window = at - starts[owner] <= size[owner] - WINDOW
     at, owner, least = at[window], owner[window], least[window]
     new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (least[1:] != least[:-1])))
@@ -183,6 +191,11 @@ def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"])
 
 
+def _with_id(pieces: DataFrame) -> DataFrame:
+    """Pieces, stored with the hash and the number of their bytes."""
+    return stored(pieces.withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")}), "pieces")
+
+
 def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     """For each row of ``docs``: doc_id, n_bytes, n_removed, n_spans (maximal removed stretches) and kept_bytes.
 
@@ -190,30 +203,32 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     doc_id. All strings are judged on the input and lie within one document. NULL is an empty text. Rows without
     doc_id keep all; rows that share a doc_id should have one text. Other columns are not read.
     """
-    found = stored(with_shared_marks(docs, _marks).mapInPandas(_shared_pieces, PIECES)
-                   .withColumn("id", F.xxhash64("piece")), "pieces")
+    found = _with_id(with_shared_marks(docs, _marks).mapInPandas(_shared_pieces, PIECES))
     done = []
     for division in range(1, DIVISIONS + 1):
         alike = stored(found.groupBy("mark", "id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                                       F.first("piece").alias("piece")), "different-pieces")
+                                                       F.max("size").alias("size")), "different-pieces")
         marks = stored(alike.groupBy("mark").agg(
             F.count(F.lit(1)).alias("n"), F.min("first").alias("f"), F.max("last").alias("l")).filter("f < l"), "piece-marks")
         done.append((found, alike, marks))
         large = marks.filter(F.col("n") > MARK_PIECES).select("mark")
         if large.isEmpty():
             break
-        found = stored(found.join(large, "mark", "left_semi").select("mark", "doc_id", "start", "piece")
-                       .mapInPandas(_divide(division), PIECES).withColumn("id", F.xxhash64("piece")), "pieces")
+        found = _with_id(found.join(large, "mark", "left_semi").select("mark", "doc_id", "start", "piece")
+                         .mapInPandas(_divide(division), PIECES))
     spans = None
     for at, (found, alike, marks) in enumerate(done):
         marks = marks.filter(F.col("n") <= MARK_PIECES) if at < DIVISIONS - 1 else marks
         pieces = alike.join(marks.select("mark", "n"), "mark")
-        several = stored(pieces.filter("n > 1").drop("n"), "pieces-to-merge")
-        groups = 1 + (several.agg(F.sum(F.length("piece"))).first()[0] or 0) // GROUP_BYTES
-        merged = several.groupBy(F.pmod(F.xxhash64("mark"), F.lit(groups))).applyInPandas(
-            first_documents, "mark long, id long, low long, high long, first long")
+        several = pieces.filter("n > 1")
+        groups = 1 + (several.agg(F.sum("size")).first()[0] or 0) // GROUP_BYTES
+        # The bytes of a piece come from the first document that has it; its copies stay where they are.
+        merged = (found.filter("fresh").select("mark", "id", F.col("doc_id").alias("first"), "piece")
+                  .join(several.select("mark", "id", "first", "last"), ["mark", "id", "first"])
+                  .groupBy(F.pmod(F.xxhash64("mark"), F.lit(groups)))
+                  .applyInPandas(first_documents, "mark long, id long, low long, high long, first long"))
         alone = pieces.filter("n = 1 and first < last").select(
-            "mark", "id", F.lit(0).cast("long").alias("low"), (F.length("piece") - WINDOW + 1).cast("long").alias("high"), "first")
+            "mark", "id", F.lit(0).cast("long").alias("low"), (F.col("size") - WINDOW + 1).cast("long").alias("high"), "first")
         repeats = stored(merged.unionAll(alone), "repeats")
         own = found.select("mark", "id", "doc_id", "start").join(repeats, ["mark", "id"]).filter("doc_id > first").select(
             "doc_id", F.struct((F.col("start") + F.col("low")).alias("low"),

@@ -92,15 +92,14 @@ def test_repeated_bytes(docs, no_docs, texts, monkeypatch):
     assert byte_dedup.drop_repeated_bytes(no_docs).count() == 0
 
 
-def test_merged_transforms_order_suffixes_by_their_first_bytes():
+def test_merged_transforms_find_all_suffixes_that_share_their_first_bytes():
     pieces = [b"banana bandana", b"bandana banana", b"an anagram banana"]
     made = [byte_dedup.transform([p]) for p in pieces]
     row, interval = byte_dedup.interleave([t for t, _ in made], depth=4)
     suffixes = [p[a:a + 4] for p, (_, at) in zip(pieces, made) for a in at]
     whole = [(i, suffixes[r]) for r, i in zip(row, interval) if len(suffixes[r]) == 4]
-    assert [s for _, s in whole] == sorted(s for _, s in whole)
-    assert len({i for i, _ in whole}) == len({s for _, s in whole})
-    assert np.array_equal(np.sort(row), np.arange(len(row)))
+    assert [s for _, s in whole] == sorted(s for s in suffixes if len(s) == 4 and suffixes.count(s) > 1)
+    assert len({i for i, _ in whole}) == len({s for _, s in whole}) == len(set(whole))
 
 
 def test_digest_of_text_without_white_space(docs):
