@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -83,8 +84,23 @@ def stored(df, name: str = "step"):
     of executors, and lets later joins start from a plain scan, whose shuffles
     AQE can split when a key is hot. The write's shuffle files go when it ends.
     """
+    return _write_step(df, f"{shared_dir(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def stored_within(df, name: str = "step"):
+    """Like ``stored``, for rows that nothing reads after the ``with`` block: their folder goes when it ends."""
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/steps/{name}-{uuid.uuid4().hex}"
+    try:
+        yield _write_step(df, path)
+    finally:
+        at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
+
+
+def _write_step(df, path: str):
+    spark = df.sparkSession
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
