@@ -14,16 +14,18 @@ document. Marks with too many different pieces are divided by further marks firs
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqar.llm.repeats import distinct_by_text, with_shared_marks
+from aqar.llm.repeats import distinct_by_text, shared_marks
 from aqar.llm.texthash import U, Chunk, chunks, mix, stretch
-from aqar.session import stored
+from aqar.session import stored, stored_within
 
 WINDOW = 50
 GRAM = 20
@@ -192,8 +194,25 @@ def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _with_id(pieces: DataFrame) -> DataFrame:
-    """Pieces, stored with the hash and the number of their bytes."""
-    return stored(pieces.withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")}), "pieces")
+    return pieces.withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")})
+
+
+def _repeated_spans(found: DataFrame, alike: DataFrame, marks: DataFrame, step: Callable) -> DataFrame:
+    """Stretches (``span``) of documents under the given marks that stand in a smaller document too."""
+    pieces = alike.join(marks.select("mark", "n"), "mark")
+    several = pieces.filter("n > 1")
+    groups = 1 + (several.agg(F.sum("size")).first()[0] or 0) // GROUP_BYTES
+    # The bytes of a piece come from the first document that has it; its copies stay where they are.
+    merged = (found.filter("fresh").select("mark", "id", F.col("doc_id").alias("first"), "piece")
+              .join(several.select("mark", "id", "first", "last"), ["mark", "id", "first"])
+              .groupBy(F.pmod(F.xxhash64("mark"), F.lit(groups)))
+              .applyInPandas(first_documents, "mark long, id long, low long, high long, first long"))
+    alone = pieces.filter("n = 1 and first < last").select(
+        "mark", "id", F.lit(0).cast("long").alias("low"), (F.col("size") - WINDOW + 1).cast("long").alias("high"), "first")
+    repeats = step(merged.unionAll(alone), "repeats")
+    return stored(found.select("mark", "id", "doc_id", "start").join(repeats, ["mark", "id"]).filter("doc_id > first").select(
+        "doc_id", F.struct((F.col("start") + F.col("low")).alias("low"),
+                           (F.col("start") + F.col("high") + WINDOW - 1).alias("high")).alias("span")), "repeated-spans")
 
 
 def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -203,37 +222,26 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
     doc_id. All strings are judged on the input and lie within one document. NULL is an empty text. Rows without
     doc_id keep all; rows that share a doc_id should have one text. Other columns are not read.
     """
-    found = _with_id(with_shared_marks(docs, _marks).mapInPandas(_shared_pieces, PIECES))
-    done = []
-    for division in range(1, DIVISIONS + 1):
-        alike = stored(found.groupBy("mark", "id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                                       F.max("size").alias("size")), "different-pieces")
-        marks = stored(alike.groupBy("mark").agg(
-            F.count(F.lit(1)).alias("n"), F.min("first").alias("f"), F.max("last").alias("l")).filter("f < l"), "piece-marks")
-        done.append((found, alike, marks))
-        large = marks.filter(F.col("n") > MARK_PIECES).select("mark")
-        if large.isEmpty():
-            break
-        found = _with_id(found.join(large, "mark", "left_semi").select("mark", "doc_id", "start", "piece")
-                         .mapInPandas(_divide(division), PIECES))
-    spans = None
-    for at, (found, alike, marks) in enumerate(done):
-        marks = marks.filter(F.col("n") <= MARK_PIECES) if at < DIVISIONS - 1 else marks
-        pieces = alike.join(marks.select("mark", "n"), "mark")
-        several = pieces.filter("n > 1")
-        groups = 1 + (several.agg(F.sum("size")).first()[0] or 0) // GROUP_BYTES
-        # The bytes of a piece come from the first document that has it; its copies stay where they are.
-        merged = (found.filter("fresh").select("mark", "id", F.col("doc_id").alias("first"), "piece")
-                  .join(several.select("mark", "id", "first", "last"), ["mark", "id", "first"])
-                  .groupBy(F.pmod(F.xxhash64("mark"), F.lit(groups)))
-                  .applyInPandas(first_documents, "mark long, id long, low long, high long, first long"))
-        alone = pieces.filter("n = 1 and first < last").select(
-            "mark", "id", F.lit(0).cast("long").alias("low"), (F.col("size") - WINDOW + 1).cast("long").alias("high"), "first")
-        repeats = stored(merged.unionAll(alone), "repeats")
-        own = found.select("mark", "id", "doc_id", "start").join(repeats, ["mark", "id"]).filter("doc_id > first").select(
-            "doc_id", F.struct((F.col("start") + F.col("low")).alias("low"),
-                               (F.col("start") + F.col("high") + WINDOW - 1).alias("high")).alias("span"))
-        spans = own if spans is None else spans.unionAll(own)
+    with ExitStack() as steps:
+        def step(rows: DataFrame, name: str) -> DataFrame:
+            return steps.enter_context(stored_within(rows, name))
+
+        with shared_marks(docs, _marks) as texts:
+            found = step(_with_id(texts.mapInPandas(_shared_pieces, PIECES)), "pieces")
+        spans = []
+        for division in range(1, DIVISIONS + 2):
+            alike = step(found.groupBy("mark", "id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                                         F.max("size").alias("size")), "different-pieces")
+            marks = step(alike.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("f"),
+                                                   F.max("last").alias("l")).filter("f < l"), "piece-marks")
+            large = marks.filter(F.col("n") > MARK_PIECES).select("mark")
+            if division > DIVISIONS or large.isEmpty():
+                spans.append(_repeated_spans(found, alike, marks, step))
+                break
+            spans.append(_repeated_spans(found, alike, marks.filter(F.col("n") <= MARK_PIECES), step))
+            found = step(_with_id(found.join(large, "mark", "left_semi").select("mark", "doc_id", "start", "piece")
+                                  .mapInPandas(_divide(division), PIECES)), "pieces")
+    spans = reduce(DataFrame.unionAll, spans)
     gone = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
     return docs.select("doc_id", "text").join(gone, "doc_id", "left").mapInPandas(
         _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqar.llm.repeats import distinct_by_text, with_shared_marks
+from aqar.llm.repeats import distinct_by_text, shared_marks
 from aqar.llm.texthash import U, Chunk, chunks, mix, stretch, windows
 from aqar.session import stored
 
@@ -111,7 +111,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     their words and take none from others; rows that share a doc_id take none from each other. Windows are told
     apart by 64-bit hashes. Other columns are not read.
     """
-    found = stored(with_shared_marks(docs, _marks).mapInPandas(_shared_windows, "doc_id long, windows array<long>"), "windows")
+    with shared_marks(docs, _marks) as texts:
+        found = stored(texts.mapInPandas(_shared_windows, "doc_id long, windows array<long>"), "windows")
     each = found.select("doc_id", F.explode("windows").alias("window"))
     first = stored(each.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                    .filter("first < last").select("window", "first"), "first-windows")

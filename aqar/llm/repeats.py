@@ -8,6 +8,7 @@ documents with a mark that another document has too are looked at again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqar.llm.texthash import Chunk, chunks
-from aqar.session import stored
+from aqar.session import stored_within
 
 
 def distinct_by_text(values: np.ndarray, text: np.ndarray, texts: int) -> list[np.ndarray]:
@@ -27,8 +28,12 @@ def distinct_by_text(values: np.ndarray, text: np.ndarray, texts: int) -> list[n
     return [np.unique(values[a:b]).view(np.int64) for a, b in zip(cut[:-1], cut[1:])]
 
 
-def with_shared_marks(docs: DataFrame, marks_of: Callable[[Chunk], list[np.ndarray]]) -> DataFrame:
-    """doc_id, text and ``marks`` (those that another document has too) of the documents that have any."""
+@contextmanager
+def shared_marks(docs: DataFrame, marks_of: Callable[[Chunk], list[np.ndarray]]) -> Iterator[DataFrame]:
+    """doc_id, text and ``marks`` (those that another document has too) of the documents that have any.
+
+    The rows can be read within the ``with`` block.
+    """
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -36,8 +41,9 @@ def with_shared_marks(docs: DataFrame, marks_of: Callable[[Chunk], list[np.ndarr
                 yield pd.DataFrame({"doc_id": b["doc_id"].iloc[i:j].to_numpy(), "marks": marks_of(chunk)})
 
     texts = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
-    marks = stored(texts.mapInPandas(mark, "doc_id long, marks array<long>").filter("size(marks) > 0"), "marks")
-    each = marks.select("doc_id", F.explode("marks").alias("mark"))
-    shared = stored(each.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                    .filter("low < high").select("mark"), "shared-marks")
-    return texts.join(each.join(shared, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks")), "doc_id")
+    with stored_within(texts.mapInPandas(mark, "doc_id long, marks array<long>").filter("size(marks) > 0"), "marks") as marks:
+        each = marks.select("doc_id", F.explode("marks").alias("mark"))
+        several = each.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+        with stored_within(several.select("mark"), "shared-marks") as shared:
+            own = each.join(shared, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+            yield texts.join(own, "doc_id")
