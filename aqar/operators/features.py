@@ -40,13 +40,19 @@ def type_categories(pr: DataFrame) -> DataFrame:
                             .cast("double"))
 
 
+def type_code(categories: DataFrame) -> Column:
+    """Code of ``project_type``, -1 if it has none. The few types come as one map, so no row moves for them."""
+    codes = categories.select(F.map_from_entries(F.collect_list(F.struct("project_type", "project_type_code")))).scalar()
+    return F.coalesce(F.try_element_at(codes, F.col("project_type")), F.lit(-1.0))
+
+
 def build_features(pr: DataFrame) -> DataFrame:
     """The twelve features and the completion target per project, NULLs filled with exact medians."""
     agg = developer_aggregates(pr)
     glob = pr.select(F.struct(F.avg(F.col("is_delivered").cast("double")).alias("gd"),
                               F.avg("percent_completed").alias("gp"))).scalar()
     g_del, g_pct = glob.getField("gd"), glob.getField("gp")
-    j = pr.join(agg, "developer_name").join(type_categories(pr), "project_type", "left")
+    j = pr.join(agg, "developer_name")
     one = F.col("_n") <= 1
     loo_del = F.when(one, g_del * 100).otherwise(
         (F.col("_sd") - F.col("is_delivered").cast("double")) / (F.col("_n") - 1) * 100)
@@ -54,16 +60,16 @@ def build_features(pr: DataFrame) -> DataFrame:
     raw = j.select(
         "project_id",
         *[F.col(c).cast("double").alias(c) for c in COUNTS],
-        F.col("total_assets").cast("double").alias("total_assets"),
+        sum((F.col(c).cast("double") for c in COUNTS), F.lit(0.0)).alias("total_assets"),
         F.col("planned_duration_days").cast("double").alias("planned_duration_days"),
         F.col("start_year").cast("double").alias("start_year"),
         F.col("_n").cast("double").alias("dev_n_projects"),
         F.col("_su").alias("dev_total_units"),
         loo_del.alias("dev_delivered_rate_loo"),
         loo_pct.alias("dev_avg_completion_loo"),
-        F.coalesce(F.col("project_type_code"), F.lit(-1.0)).alias("project_type_code"),
+        type_code(type_categories(pr)).alias("project_type_code"),
         F.col("percent_completed").alias(TARGET))
-    return median_impute(raw, list(FEATURES))
+    return median_impute(raw, ["planned_duration_days", "start_year"])  # the others are never NULL
 
 
 def median_impute(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -191,7 +197,7 @@ def featurize_requests(valid_requests: DataFrame, reference: DataFrame, categori
     fb_n, fb_u = fb_row.getField("dev_n_projects"), fb_row.getField("dev_total_units")
     fb_d, fb_p = fb_row.getField("dev_delivered_rate"), fb_row.getField("dev_avg_completion")
     fb_dur = fb_row.getField("planned_duration_days")
-    j = req.join(dev, "developer_name", "left").join(categories, "project_type", "left")
+    j = req.join(dev, "developer_name", "left")
     counts = [F.col(c).cast("double").alias(c) for c in COUNTS]
     total = sum((F.col(c).cast("double") for c in COUNTS), F.lit(0.0))
     return j.select(
@@ -202,7 +208,7 @@ def featurize_requests(valid_requests: DataFrame, reference: DataFrame, categori
         F.coalesce(F.col("_u"), fb_u).alias("dev_total_units"),
         F.coalesce(F.col("_d"), fb_d).alias("dev_delivered_rate_loo"),
         F.coalesce(F.col("_p"), fb_p).alias("dev_avg_completion_loo"),
-        F.coalesce(F.col("project_type_code"), F.lit(-1.0)).alias("project_type_code"))
+        type_code(categories).alias("project_type_code"))
 
 
 def risk_band(pct: Column) -> Column:
@@ -216,6 +222,12 @@ def cohort_band(pct: Column, peer: Column) -> Column:
     return F.when(peer.isNull(), risk_band(pct)).otherwise(by_peer)
 
 
+def delivery_verdict(pct: Column, peer: Column) -> Column:
+    """A predicted completion against the median of its start-year cohort, in plain terms."""
+    return (F.when(peer.isNull(), "no_cohort").when(peer < 10, "too_new").when(pct >= 0.9 * peer, "on_pace")
+            .otherwise("falling_behind"))
+
+
 def peer_pct(scored: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Cohort median for each row's start_year: 0 after the last cohort, 100 before the first, NULL in a gap."""
     lo = cohorts.select(F.min("start_year")).scalar()

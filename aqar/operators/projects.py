@@ -20,6 +20,8 @@ TEXT_CELLS = ("project_id", "project_name", "master_project_en", "area_id", "are
               "no_of_lands", "project_start_date", "project_end_date")
 COUNTS = ("no_of_units", "no_of_buildings", "no_of_villas", "no_of_lands")
 
+MAX_COUNT = 2**31 - 1  # the clean table holds counts as int
+
 CLEAN_COLUMNS = ("project_id", "project_name", "master_project_en", "area_id", "area_name_en",
                  "developer_id", "developer_name", "master_developer_name", "project_status",
                  "project_type", "percent_completed", "no_of_units", "no_of_buildings", "no_of_villas",
@@ -85,6 +87,8 @@ def validate_projects(conformed: DataFrame) -> DataFrame:
     bad_number = F.lit(False)
     for k in ["area_id", "developer_id", "percent_completed", *COUNTS]:
         bad_number = bad_number | (F.col(k).isNotNull() & F.col("_n_" + k).isNull())
+    for k in COUNTS:
+        bad_number = bad_number | (F.col("_o_" + k) > MAX_COUNT)
     bad_date = F.lit(False)
     for k in dates:
         bad_date = bad_date | (F.col(k).isNotNull() & F.col("_d_" + k).isNull())

@@ -127,6 +127,16 @@ def overdue_watchlist(pr: DataFrame, as_of, zombie_threshold: float = 30.0) -> D
     return ranked.select("position", *[c for c in od.columns])
 
 
+def watchlist_choices(watch: DataFrame, display: DataFrame) -> DataFrame:
+    """Distinct developer display names and areas of the watchlist, numbered in code-point order for each filter."""
+    shown = watch.select("area_name_en", "developer_name").distinct().join(display, "developer_name", "left")
+    names = F.create_map(F.lit("area"), F.col("area_name_en"), F.lit("developer"), F.col("display_name"))
+    choices = shown.select(F.explode(names).alias("filter", "value")).filter("value is not null").distinct()
+    ranked = rank_rows(choices, ["filter", "value"], "position")
+    before = ranked.groupBy("filter").agg((F.min("position") - 1).alias("_before"))
+    return ranked.join(before, "filter").select("filter", (F.col("position") - F.col("_before")).alias("position"), "value")
+
+
 def overdue_totals(watch: DataFrame, zombie_threshold: float = 30.0) -> DataFrame:
     """Counts and units of overdue and zombie projects (zeros when none)."""
     z = F.col("is_zombie")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aqar.operators import projects as P
 from aqar.operators import transactions as TX
 from aqar.operators.quality import validation_report
-import os
-
-from aqar.session import materialize, store_root
+from aqar.session import input_state, materialize, store_root
 from aqar.sinks.store import TableStore
 from aqar.sources.tables import read_table
 
@@ -24,6 +25,10 @@ def _key(data_dir: str, what: str) -> tuple:
     return (what, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
 
 
+def _state(spark: SparkSession, data_dir: str, table: str) -> str:
+    return input_state(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+
+
 def validated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """deal_stats with typed cells, reason codes and validity (materialised once per session)."""
     return materialize(spark, _key(data_dir, "validated_transactions"),
@@ -54,7 +59,8 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, deduplicate and clean deal_stats; store the clean table, quarantine and report."""
     st = store(spark)
     validated = validated_transactions(spark, data_dir)
-    st.publish("clean_transactions", clean_transactions(spark, data_dir))
+    st.publish("clean_transactions", clean_transactions(spark, data_dir),
+               made_from=_state(spark, data_dir, "deal_stats"))
     st.publish("quarantine_transactions", TX.transaction_quarantine(validated))
     st.publish("report_transactions", validation_report(validated, "transactions", ["source_row"]))
     return st.read("clean_transactions")
@@ -64,7 +70,8 @@ def load_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform, validate, deduplicate and enrich project_rows; store clean table, quarantine and report."""
     st = store(spark)
     validated = validated_register(spark, data_dir)
-    st.publish("clean_projects", clean_projects(spark, data_dir))
+    st.publish("clean_projects", clean_projects(spark, data_dir),
+               made_from=_state(spark, data_dir, "project_rows"))
     st.publish("quarantine_projects", P.project_quarantine(validated))
     report = validation_report(validated, "projects", ["source_file", "source_row"])
     st.publish("report_projects", report)
@@ -76,6 +83,35 @@ def load_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.read("clean_projects")
 
 
+def served_tables(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, DataFrame]:
+    """Clean transactions and projects, and where they come from.
+
+    Both come from the store ('database') when it has both, made from this input and with rows. Otherwise, also when
+    the store fails, both are cleaned from the raw tables ('local files').
+    """
+    try:
+        st, found = store(spark), []
+        for table, raw in (("clean_transactions", "deal_stats"), ("clean_projects", "project_rows")):
+            now = st.current(table)
+            if now is None or now.asDict().get("made_from") != _state(spark, data_dir, raw) or st.read(table).isEmpty():
+                break
+            found.append(st.read(table))
+        if len(found) == 2:
+            return "database", found[0], found[1]
+    except Exception:  # whatever is wrong with the store, the raw tables still serve
+        pass
+    return "local files", clean_transactions(spark, data_dir), clean_projects(spark, data_dir)
+
+
+def serve_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source serves the clean tables, and how many rows of each."""
+    source, transactions, projects = served_tables(spark, data_dir)
+    counts = [df.groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(name).alias("dataset"), F.lit(source).alias("source"), "n_rows")
+        for name, df in (("transactions", transactions), ("projects", projects))]
+    return counts[0].unionAll(counts[1])
+
+
 def validation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected counts per dataset with the first 25 failures."""
     tx = validation_report(validated_transactions(spark, data_dir), "transactions", ["source_row"])

@@ -106,13 +106,18 @@ def _request_features(spark: SparkSession, data_dir: str, lookups: dict) -> Data
     return FE.featurize_requests(valid, lookups["developer_reference"], lookups["type_categories"]), valid
 
 
-def score_features(tm, lookups: dict, feats: DataFrame, valid: DataFrame) -> DataFrame:
-    """Predictions, risk bands, cohort context and track record for featurised requests."""
+def _predictions(tm, lookups: dict, feats: DataFrame, valid: DataFrame) -> DataFrame:
+    """Each request with its prediction in 0..100 (``_v``) and the median of its cohort."""
     pred = tm.model.transform(feats).select("request_id", F.col("prediction"))
     clipped = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(100.0))
     base = (pred.join(valid.select("request_id", "developer_name", "start_year"), "request_id")
             .withColumn("_v", clipped))
-    with_peer = FE.peer_pct(base, lookups["cohort_medians"])
+    return FE.peer_pct(base, lookups["cohort_medians"])
+
+
+def score_features(tm, lookups: dict, feats: DataFrame, valid: DataFrame) -> DataFrame:
+    """Predictions, risk bands, cohort context and track record for featurised requests."""
+    with_peer = _predictions(tm, lookups, feats, valid)
     ref = lookups["developer_reference"].filter(F.col("kind") == "developer").select(
         "developer_name", "dev_n_projects", "dev_delivered_rate", "dev_avg_completion")
     j = with_peer.join(ref, "developer_name", "left")
@@ -131,6 +136,16 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_features(tm, lookups, feats, valid)
 
 
+def delivery_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid request judged against its cohort, with the hold-out metrics of the model that scored it."""
+    tm, lookups = delivery_bundle(spark, data_dir)
+    m = tm.metrics()
+    return _predictions(tm, lookups, *_request_features(spark, data_dir, lookups)).select(
+        "request_id", "start_year", (F.round(F.col("_v") * 100) / 100).alias("predicted_pct"), "peer_pct",
+        FE.delivery_verdict(F.col("_v"), F.col("peer_pct")).alias("verdict"),
+        *[F.lit(m[k]).cast("double").alias(k) for k in ("val_mae", "val_r2", "val_rmse")])
+
+
 def _explainer(spark: SparkSession, tm):
     nodes = EX.node_table(spark, tm.path + "/model")
     return EX.leaf_paths(nodes, list(tm.gbt.treeWeights))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from aqar.operators import areas as A
 from aqar.operators import developers as D
 from aqar.operators import names as N
+from aqar.operators import register_review as R
 from aqar.operators import supply as S
 from aqar.functions.text import normalise_status as _normalise_status
-from aqar.plans.ingest import clean_projects
+from aqar.plans.ingest import clean_projects, validated_register
 from aqar.sources.tables import read_table
 
 # Reporting date of the overdue metrics: a fixed parameter, never the wall clock.
@@ -135,6 +136,23 @@ def watchlist_filter(spark: SparkSession, data_dir: str, zombies_only: bool = Tr
                     shown.alias("n_shown"), units.alias("units_shown"))
 
 
+def watchlist_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The developers and areas by which the overdue watchlist can be filtered."""
+    pr = _pr(spark, data_dir)
+    display = N.developer_display(pr, _names(spark, data_dir)).select("developer_name", "display_name")
+    return S.watchlist_choices(S.overdue_flags(pr, AS_OF, 30.0), display)
+
+
+def name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Developers and areas that count as several because of case or spacing."""
+    return R.name_spellings(_pr(spark, data_dir))
+
+
+def dropped_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid register rows that the load drops although they carry other values."""
+    return R.dropped_revisions(validated_register(spark, data_dir))
+
+
 def developer_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Developer track record and reputation score (all developers)."""
     return D.developer_reputation(_pr(spark, data_dir), min_projects=1)

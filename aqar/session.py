@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -122,6 +123,11 @@ def _files(spark: SparkSession, folder: str) -> tuple:
     return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found))
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a table's files."""
+    return hashlib.sha256(repr(_files(spark, path)).encode()).hexdigest()
+
+
 def materialize(spark: SparkSession, key: tuple, build, as_table: bool = True):
     """A DataFrame computed once per session, key and state of the input files, with its lineage cut.
 

@@ -96,10 +96,12 @@ class TableStore:
             raise KeyError(f"table {table!r} has no committed version under {self.root}")
         return self.spark.read.parquet(c["path"])
 
-    def publish(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> dict:
+    def publish(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+                made_from: str | None = None) -> dict:
         """Replace a table's content; returns the commit record as a dict.
 
         Writing and hashing are one pass. If the content turns out to be the current one, the new copy is removed.
+        ``made_from`` notes the state of the input, so that readers can tell whether the table is up to date.
         """
         sums = Observation()
         version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -112,9 +114,13 @@ class TableStore:
         cur = self.current(table)
         if cur is not None and cur["fingerprint"] == fp:
             self._fs.delete(self._Path(path), True)
-            return {**cur.asDict(), "changed": False}
+            record = cur.asDict()
+            if made_from and record.get("made_from") != made_from:
+                record |= {"made_from": made_from, "committed_at": _now()}
+                self._append_commit(record)
+            return {**record, "changed": False}
         record = {"table": table, "version": version, "path": path, "rows": n, "fingerprint": fp,
-                  "committed_at": _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()}
+                  "made_from": made_from, "committed_at": _now()}
         self._append_commit(record)
         return {**record, "changed": True}
 
@@ -146,5 +152,9 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
 
 
+def _now() -> str:
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()
+
+
 def _safe(name: str) -> str:
     return "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in name)

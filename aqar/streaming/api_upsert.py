@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqar.operators import projects as P
+from aqar.operators.progress import percent_changes
 from aqar.sources import api_pages as API
 from aqar.sinks.store import TableStore
 from aqar.streaming.batches import BatchLog, stream_files
@@ -57,6 +58,11 @@ class ApiUpsert:
     def current(self) -> DataFrame | None:
         return self.store.read(self.table) if self.store.exists(self.table) else None
 
+    def keep(self, batch_id: int, rows: DataFrame) -> None:
+        """Merge the rows of newly completed fetches into the current table."""
+        cur = self.current()
+        self.store.publish(self.table, merge_current(rows.limit(0) if cur is None else cur, rows))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
@@ -67,29 +73,40 @@ class ApiUpsert:
         done = API.fetch_status(API.parsed_pages(pages)).filter("succeeded").select("fetch_id")
         new_ids = done.join(applied, "fetch_id", "left_anti").persist()
         if not new_ids.isEmpty():
-            rows = fetch_rows(pages, new_ids)
-            cur = self.current()
-            merged = rows.select(*CURRENT_COLUMNS) if cur is None else merge_current(cur, rows)
-            if cur is None:
-                merged = merge_current(merged.limit(0), merged)
-            self.store.publish(self.table, merged)
+            self.keep(batch_id, fetch_rows(pages, new_ids))
             self.log.write(batch_id, "applied", new_ids.select(F.col("fetch_id").cast("long")))
         new_ids.unpersist()
         self.log.finish(batch_id)
 
 
-def run(spark: SparkSession, source_path: str, store: TableStore, stream: str) -> DataFrame:
-    """Process every page available now (resuming from the checkpoint) and return the current table."""
-    schema = spark.read.parquet(source_path).schema
-    up = ApiUpsert(spark, store, stream, schema)
-    q = (stream_files(spark, source_path, schema)
+class ApiHistory(ApiUpsert):
+    """Keeps the rows of every applied fetch instead of the latest ones."""
+
+    def keep(self, batch_id: int, rows: DataFrame) -> None:
+        self.log.write(batch_id, "history", rows)
+
+
+def _process(up: ApiUpsert, source_path: str, stream: str) -> T.StructType:
+    """Apply every page available now, resuming from the checkpoint; returns the schema of a fetch's rows."""
+    q = (stream_files(up.spark, source_path, up.page_schema)
          .writeStream.foreachBatch(up.apply)
-         .option("checkpointLocation", f"{store.root}/streams/{stream}/checkpoint")
+         .option("checkpointLocation", f"{up.store.root}/streams/{stream}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    return fetch_rows(up.spark.createDataFrame([], up.page_schema), up.spark.createDataFrame([], APPLIED_SCHEMA)).schema
+
+
+def run(spark: SparkSession, source_path: str, store: TableStore, stream: str) -> DataFrame:
+    """Process every page available now (resuming from the checkpoint) and return the current table."""
+    up = ApiUpsert(spark, store, stream, spark.read.parquet(source_path).schema)
+    schema = _process(up, source_path, stream)
     cur = up.current()
-    if cur is None:
-        empty = T.StructType([f for f in fetch_rows(spark.createDataFrame([], schema),
-                                                    spark.createDataFrame([], APPLIED_SCHEMA)).schema.fields])
-        return spark.createDataFrame([], empty).select(*CURRENT_COLUMNS)
-    return cur.select(*CURRENT_COLUMNS)
+    return (spark.createDataFrame([], schema) if cur is None else cur).select(*CURRENT_COLUMNS)
+
+
+def run_history(spark: SparkSession, source_path: str, store: TableStore, stream: str) -> DataFrame:
+    """Process every page available now and return each successful fetch's projects with their progress."""
+    up = ApiHistory(spark, store, stream, spark.read.parquet(source_path).schema)
+    schema = _process(up, source_path, stream)
+    rows = up.log.read(spark, "history", schema).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    return percent_changes(rows.select("project_id", "fetch_id", "fetched_at", *P.CLEAN_COLUMNS[1:]))
