@@ -18,6 +18,7 @@ TEXT_CELLS = ("project_id", "project_name", "master_project_en", "area_id", "are
               "developer_id", "developer_name", "master_developer_name", "project_status",
               "project_type", "percent_completed", "no_of_units", "no_of_buildings", "no_of_villas",
               "no_of_lands", "project_start_date", "project_end_date")
+WORKBOOK_HEADINGS = tuple("project_type_en" if c == "project_type" else c for c in TEXT_CELLS)
 COUNTS = ("no_of_units", "no_of_buildings", "no_of_villas", "no_of_lands")
 
 MAX_COUNT = 2**31 - 1  # the clean table holds counts as int

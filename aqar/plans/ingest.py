@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from aqar.operators import projects as P
 from aqar.operators import transactions as TX
 from aqar.operators.quality import validation_report
-from aqar.session import input_state, materialize, store_root
+from aqar.session import input_state, materialize, store_root, stored
 from aqar.sinks.store import TableStore
 from aqar.sources.tables import read_table
+from aqar.sources.workbook import scan_workbooks
 
 
 def store(spark: SparkSession) -> TableStore:
@@ -126,3 +127,15 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     st = store(spark)
     st.publish("quarantine", q)
     return st.read("quarantine")
+
+
+def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the delivered register workbooks as text cells, and the workbooks that can't be read."""
+    return scan_workbooks(read_table(spark, data_dir, "workbooks"))
+
+
+def workbook_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean projects of the delivered workbooks, by the same rules as the register."""
+    rows = stored(workbook_rows(spark, data_dir).filter("cells IS NOT NULL"), "workbook-rows")
+    cells = [F.col("cells")[c].alias(c) for c in P.WORKBOOK_HEADINGS]
+    return P.clean_projects(P.validate_projects(P.conform_register(rows.select("source_file", "source_row", *cells))))
