@@ -2,8 +2,8 @@
 
 Two equal strings of 50 bytes have the same 20 bytes of smallest hash in them. That
 hash marks the string, so strings can only be equal within one mark, and only marks
-of several documents matter. What a document has under a mark is cut out as a piece;
-equal pieces are one. The pieces of some marks meet in one task, as shards that each
+of several documents matter. What a document has under a mark is a piece; equal pieces
+are one, by their hash, and its bytes are cut out of one document. The pieces of some marks meet in one task, as shards that each
 have their own transform. Merging starts with the shards one after another and
 refines their interleaving: each round puts every row into the place of the suffix
 one byte longer, so after 50 rounds the order is that of the first 50 bytes, and no
@@ -34,16 +34,16 @@ GROUP_BYTES = 1 << 20
 MARK_PIECES = 20_000  # different pieces of one mark that may meet in a task
 DIVISIONS = 3
 END = 255  # no byte of UTF-8
-PIECES = "mark long, doc_id long, start long, fresh boolean, piece binary"
+PIECES = "mark long, doc_id long, start long, size long, id long"
+CUT = "mark long, id long, start long, last long, doc_id long, piece binary"
 
 
-def window_marks(chunk: Chunk, division: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_marks(chunk: Chunk, sums: np.ndarray, division: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Place, text and mark of every window of the chunk. The last division's mark is the hash of the whole window."""
     n = len(chunk.data)
     text = np.repeat(np.arange(len(chunk.start)), chunk.end - chunk.start + 1)
     place = np.arange(max(0, n - WINDOW))
     place = place[place + WINDOW <= chunk.end[text[:len(place)]]]
-    sums = chunk.sums()
     if division == DIVISIONS:
         return place, text[place], stretch(sums, place, place + WINDOW)
     at = np.arange(max(0, n - GRAM + 1))
@@ -58,49 +58,64 @@ def window_marks(chunk: Chunk, division: int = 0) -> tuple[np.ndarray, np.ndarra
 
 
 def _marks(chunk: Chunk) -> list[np.ndarray]:
-    _, text, mark = window_marks(chunk)
+    _, text, mark = window_marks(chunk, chunk.sums())
     return distinct_by_text(mark, text, len(chunk.start))
 
 
-def _pieces(chunk: Chunk, place, text, mark) -> Iterator[tuple[int, int, int, bytes]]:
-    """Mark, text, start in the text, and bytes of every stretch of neighbouring windows with one mark."""
-    if not len(place):
-        return
-    new = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (place[1:] != place[:-1] + 1)))
-    last = np.append(new[1:], len(place)) - 1
-    data = chunk.data.tobytes()
-    for m, t, a, b in zip(mark[new].view(np.int64).tolist(), text[new].tolist(), place[new].tolist(), place[last].tolist()):
-        yield m, t, a - int(chunk.start[t]), data[a:b + WINDOW]
-
-
-def _as_rows(rows: list[tuple[int, int, int, bytes]]) -> pd.DataFrame:
-    """Pieces as PIECES; one is ``fresh`` unless its document had the same before it."""
-    out = pd.DataFrame(rows, columns=["mark", "doc_id", "start", "piece"])
-    out.insert(3, "fresh", ~out.duplicated(["mark", "doc_id", "piece"]))
-    return out
+def _pieces(chunk: Chunk, sums: np.ndarray, place, text, mark) -> pd.DataFrame:
+    """Every stretch of neighbouring windows with one mark: its mark, text, start in the text, size and hash (``id``)."""
+    new = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (place[1:] != place[:-1] + 1))[:len(mark)])
+    begin, end, text = place[new], place[np.append(new[1:], len(place))[:len(new)] - 1] + WINDOW, text[new]
+    return pd.DataFrame({"mark": mark[new].view(np.int64), "text": text, "start": begin - chunk.start[text],
+                         "size": end - begin, "id": stretch(sums, begin, end).view(np.int64)})
 
 
 def _shared_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         for i, j, chunk in chunks(b["text"]):
-            place, text, mark = window_marks(chunk)
+            sums = chunk.sums()
+            place, text, mark = window_marks(chunk, sums)
             cut = np.searchsorted(text, np.arange(j - i + 1))
             keep = np.concatenate([np.isin(mark[x:y], np.asarray(m, np.int64).view(U))
                                    for x, y, m in zip(cut[:-1], cut[1:], b["marks"].iloc[i:j])])
-            ids = b["doc_id"].iloc[i:j].tolist()
-            yield _as_rows([(m, ids[t], s, p) for m, t, s, p in _pieces(chunk, place[keep], text[keep], mark[keep])])
+            out = _pieces(chunk, sums, place[keep], text[keep], mark[keep])
+            yield out.assign(doc_id=b["doc_id"].to_numpy()[i:j][out["text"]])[["mark", "doc_id", "start", "size", "id"]]
 
 
 def _divide(division: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for i, j, chunk in chunks(b["piece"]):
-                old, ids, start = (b[c].iloc[i:j].tolist() for c in ("mark", "doc_id", "start"))
-                yield _as_rows([(m ^ old[t], ids[t], start[t] + s, p)
-                                for m, t, s, p in _pieces(chunk, *window_marks(chunk, division))])
+                sums = chunk.sums()
+                out = _pieces(chunk, sums, *window_marks(chunk, sums, division))
+                old = b.iloc[i:j].iloc[out["text"]]
+                yield pd.DataFrame({"mark": out["mark"] ^ old["mark"].to_numpy(), "doc_id": old["doc_id"].to_numpy(),
+                                    "start": out["start"] + old["start"].to_numpy(), "size": out["size"], "id": out["id"]})
     return cut
 
 
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        for i, j, chunk in chunks(b["text"]):
+            part, sums, data = b.iloc[i:j], chunk.sums(), chunk.data.tobytes()
+            text = np.repeat(np.arange(j - i), part["start"].map(len))
+            rows = pd.DataFrame({c: np.concatenate(part[c].tolist()) for c in ("mark", "id", "start", "last", "size")})
+            begin = chunk.start[text] + rows["start"].to_numpy()
+            end = np.minimum(begin + rows["size"].to_numpy(), chunk.end[text])
+            begin = np.minimum(begin, end)
+            # Another row with this doc_id may have another text.
+            right = stretch(sums, begin, end).view(np.int64) == rows["id"].to_numpy()
+            rows = rows[right].drop(columns="size").assign(doc_id=part["doc_id"].to_numpy()[text[right]])
+            yield rows.assign(piece=[data[x:y] for x, y in zip(begin[right].tolist(), end[right].tolist())])
+
+
+def _with_bytes(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Pieces (mark, id, doc_id, start, size, last) with their bytes from the texts, as CUT."""
+    parts = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("mark", "id", "start", "last", "size")).alias("parts"))
+    columns = [F.col(f"parts.{c}").alias(c) for c in ("mark", "id", "start", "last", "size")]
+    return docs.select("doc_id", "text").join(parts, "doc_id").select("doc_id", "text", *columns).mapInPandas(_cut, CUT)
+
+
 def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The Burrows-Wheeler transform of some pieces, each with an end sign, and where each row's suffix starts."""
     data = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)
@@ -193,18 +208,12 @@ def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"])
 
 
-def _with_id(pieces: DataFrame) -> DataFrame:
-    return pieces.withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")})
-
-
-def _repeated_spans(found: DataFrame, alike: DataFrame, marks: DataFrame, step: Callable) -> DataFrame:
+def _repeated_spans(docs: DataFrame, found: DataFrame, alike: DataFrame, marks: DataFrame, step: Callable) -> DataFrame:
     """Stretches (``span``) of documents under the given marks that stand in a smaller document too."""
     pieces = alike.join(marks.select("mark", "n"), "mark")
     several = pieces.filter("n > 1")
     groups = 1 + (several.agg(F.sum("size")).first()[0] or 0) // GROUP_BYTES
-    # The bytes of a piece come from the first document that has it; its copies stay where they are.
-    merged = (found.filter("fresh").select("mark", "id", F.col("doc_id").alias("first"), "piece")
-              .join(several.select("mark", "id", "first", "last"), ["mark", "id", "first"])
+    merged = (_with_bytes(docs, several.withColumnRenamed("first", "doc_id")).withColumnRenamed("doc_id", "first")
               .groupBy(F.pmod(F.xxhash64("mark"), F.lit(groups)))
               .applyInPandas(first_documents, "mark long, id long, low long, high long, first long"))
     alone = pieces.filter("n = 1 and first < last").select(
@@ -227,20 +236,21 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
             return steps.enter_context(stored_within(rows, name))
 
         with shared_marks(docs, _marks) as texts:
-            found = step(_with_id(texts.mapInPandas(_shared_pieces, PIECES)), "pieces")
+            found = step(texts.mapInPandas(_shared_pieces, PIECES), "pieces")
         spans = []
         for division in range(1, DIVISIONS + 2):
-            alike = step(found.groupBy("mark", "id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                                         F.max("size").alias("size")), "different-pieces")
+            alike = step(found.groupBy("mark", "id").agg(
+                F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                F.min_by("start", "doc_id").alias("start"), F.max("size").alias("size")), "different-pieces")
             marks = step(alike.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("f"),
                                                    F.max("last").alias("l")).filter("f < l"), "piece-marks")
             large = marks.filter(F.col("n") > MARK_PIECES).select("mark")
             if division > DIVISIONS or large.isEmpty():
-                spans.append(_repeated_spans(found, alike, marks, step))
+                spans.append(_repeated_spans(docs, found, alike, marks, step))
                 break
-            spans.append(_repeated_spans(found, alike, marks.filter(F.col("n") <= MARK_PIECES), step))
-            found = step(_with_id(found.join(large, "mark", "left_semi").select("mark", "doc_id", "start", "piece")
-                                  .mapInPandas(_divide(division), PIECES)), "pieces")
+            spans.append(_repeated_spans(docs, found, alike, marks.filter(F.col("n") <= MARK_PIECES), step))
+            crowded = found.join(large, "mark", "left_semi").withColumn("last", F.col("doc_id"))
+            found = step(_with_bytes(docs, crowded).mapInPandas(_divide(division), PIECES), "pieces")
     spans = reduce(DataFrame.unionAll, spans)
     gone = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
     return docs.select("doc_id", "text").join(gone, "doc_id", "left").mapInPandas(

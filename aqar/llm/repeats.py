@@ -8,7 +8,7 @@ documents with a mark that another document has too are looked at again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pandas as pd
@@ -41,9 +41,12 @@ def shared_marks(docs: DataFrame, marks_of: Callable[[Chunk], list[np.ndarray]])
                 yield pd.DataFrame({"doc_id": b["doc_id"].iloc[i:j].to_numpy(), "marks": marks_of(chunk)})
 
     texts = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
-    with stored_within(texts.mapInPandas(mark, "doc_id long, marks array<long>").filter("size(marks) > 0"), "marks") as marks:
-        each = marks.select("doc_id", F.explode("marks").alias("mark"))
-        several = each.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-        with stored_within(several.select("mark"), "shared-marks") as shared:
-            own = each.join(shared, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
-            yield texts.join(own, "doc_id")
+    with ExitStack() as kept:
+        with (stored_within(texts.mapInPandas(mark, "doc_id long, marks array<long>").filter("size(marks) > 0"), "marks") as marks,
+              ExitStack() as used):
+            each = marks.select("doc_id", F.explode("marks").alias("mark"))
+            several = each.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+            shared = used.enter_context(stored_within(several.select("mark"), "shared-marks"))
+            own = kept.enter_context(stored_within(
+                each.join(shared, "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("marks")), "own-marks"))
+        yield texts.join(own, "doc_id")
