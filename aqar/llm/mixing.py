@@ -27,6 +27,7 @@ PAIRS = 1024  # hashed pairs of neighbouring bytes
 STEPS = 40
 RATE = 0.5
 NEAR_ONE = 0.02
+MOST = 4.0  # times that a document is taken
 
 
 def pair_profiles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -70,77 +71,86 @@ def fit_domains(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DomainMo
     return DomainModel(domains, w)
 
 
-def rates_after(shares: np.ndarray, steps: list[np.ndarray], most: float) -> np.ndarray:
+def rates_after(shares: np.ndarray, steps: list[np.ndarray], least: float, most: float) -> np.ndarray:
     """Rates of documents with these domain probabilities after the projected-gradient steps so far."""
     rate = np.ones(len(shares))
     for residual in steps:
-        rate = np.clip(rate - RATE * (shares @ residual + NEAR_ONE * (rate - 1)), 0, most)
+        rate = np.clip(rate - RATE * (shares @ residual + NEAR_ONE * (rate - 1)), least, most)
     return rate
 
 
-def document_rates(docs: DataFrame, model: DomainModel, weights: dict[str, float], most: float = 4.0,
-                   repeat: bool = True) -> DataFrame:
-    """For each row of ``docs``: doc_id, n_words, domain (the likeliest), rate and copies.
-
-    ``weights`` are the domains' target shares; domains of the model without one get 0. The target total is all words
-    or, without ``repeat``, the most that the scarcest domain allows when no document is taken twice. ``copies`` is
-    the rate rounded up or down by a hash of doc_id, so that it has the rate as its mean. A text without words, or
-    NULL, has rate 1 and NULL domain.
-    """
+def _rated(docs: DataFrame, columns: list[str], model: DomainModel, weights: dict[str, float], least: float,
+           most: float) -> DataFrame:
+    """For each row of ``docs``: ``row`` with these columns, and n_words, domain, rate and copies."""
     spark, k = docs.sparkSession, len(model.domains)
     shipped = spark.sparkContext.broadcast(model)
 
-    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for i, j, chunk in chunks(b["text"]):
-                x, words = pair_profiles(chunk)
-                p = np.round(shipped.value.probabilities(x), 2) if k else np.zeros((len(x), 0))
-                yield pd.DataFrame({"doc_id": b["doc_id"].iloc[i:j].to_numpy(), "n_words": words, "p": list(p)})
+    @F.pandas_udf("n_words long, p array<double>")
+    def profile(text: pd.Series) -> pd.DataFrame:
+        words, p = [], []
+        for _, _, chunk in chunks(text):
+            x, n = pair_profiles(chunk)
+            words += n.tolist()
+            p += list(np.round(shipped.value.probabilities(x), 2)) if k else [np.zeros(0)] * len(x)
+        return pd.DataFrame({"n_words": pd.Series(words, dtype="int64"), "p": pd.Series(p, dtype="object")})
 
-    known = stored(docs.select("doc_id", "text").mapInPandas(profile, "doc_id long, n_words long, p array<double>"), "domains")
+    known = stored(docs.select(F.struct(*columns).alias("row"), profile("text").alias("of")), "domains").select("row", "of.*")
     if not k:
-        return known.select("doc_id", "n_words", F.lit(None).cast("string").alias("domain"), F.lit(1.0).alias("rate"),
+        return known.select("row", "n_words", F.lit(None).cast("string").alias("domain"), F.lit(1.0).alias("rate"),
                             F.lit(1).alias("copies"))
     alike = stored(known.filter("n_words > 0").groupBy("p").agg(F.sum("n_words").alias("words")), "alike-domains")
 
-    def totals(steps: list[np.ndarray], cap: float) -> np.ndarray:
+    def totals(steps: list[np.ndarray]) -> np.ndarray:
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for b in batches:
                 p = np.stack(b["p"]) if len(b) else np.zeros((0, k))
-                yield pd.DataFrame([(b["words"].to_numpy() * rates_after(p, steps, cap)) @ p])
+                yield pd.DataFrame([(b["words"].to_numpy() * rates_after(p, steps, least, most)) @ p])
         names = [f"d{i}" for i in range(k)]
         row = alike.mapInPandas(add, ", ".join(f"{n} double" for n in names)).agg(*[F.sum(n) for n in names]).first()
         return np.array([x or 0.0 for x in row])
 
-    there = totals([], most)
+    there = totals([])
     share = np.array([max(weights.get(d, 0.0), 0.0) for d in model.domains])
-    share = share / share.sum() if share.sum() else np.full(k, 1 / k)
-    cap = most if repeat else 1.0
+    listed = np.array([d in weights for d in model.domains]) & (share.sum() > 0)
+    share = share / (share.sum() or 1)
     wanted = share > 0
-    target = share * (there.sum() if repeat else float((there[wanted] / share[wanted]).min()))
+    total = max(there[listed].sum(), least * (there[wanted] / share[wanted]).max(initial=0))
+    target = np.where(listed, share * total, there)
     scale = np.maximum(np.maximum(target, there), 1.0)
     steps: list[np.ndarray] = []
     now = there
     for _ in range(STEPS):
-        steps.append((now - target) / scale)
-        now = totals(steps, cap)
-        if np.abs((now - target) / scale).max() < 1e-3:
+        steps.append(np.where(listed, (now - target) / scale, 0))
+        now = totals(steps)
+        if np.abs(np.where(listed, (now - target) / scale, 0)).max() < 1e-3:
             break
     names = model.domains
 
     @F.pandas_udf("double")
     def rate(p: pd.Series) -> pd.Series:
-        return pd.Series(rates_after(np.stack(p), steps, cap) if len(p) else [], dtype="float64")
+        return pd.Series(rates_after(np.stack(p), steps, least, most) if len(p) else [], dtype="float64")
 
     worded = F.col("n_words") > 0
     label = F.element_at(F.array(*[F.lit(n) for n in names]), F.array_position("p", F.array_max("p")).cast("int"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
+    chance = F.pmod(F.xxhash64("row.doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     return (known.withColumn("rate", F.when(worded, rate("p")).otherwise(1.0))
-            .select("doc_id", "n_words", F.when(worded, label).alias("domain"), "rate",
+            .select("row", "n_words", F.when(worded, label).alias("domain"), "rate",
                     (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int").alias("copies")))
 
 
+def document_rates(docs: DataFrame, model: DomainModel, weights: dict[str, float], least: float = 0.0,
+                   most: float = MOST) -> DataFrame:
+    """For each row of ``docs``: doc_id, n_words, domain (the likeliest), rate and copies.
+
+    ``weights`` are the target shares of the domains they list; others keep rate 1. Rates lie between ``least`` and
+    ``most``. The listed domains keep their total of words, or get a larger one where ``least`` needs it. ``copies`` is
+    the rate rounded up or down by a hash of doc_id, so that it has the rate as its mean. A text without words, or
+    NULL, has rate 1 and NULL domain.
+    """
+    return _rated(docs, ["doc_id"], model, weights, least, most).select("row.doc_id", "n_words", "domain", "rate", "copies")
+
+
 def mix_documents(docs: DataFrame, model: DomainModel, weights: dict[str, float]) -> DataFrame:
-    """The rows of ``docs`` that stay so that the domains reach their target shares without repeating a document."""
-    left_out = document_rates(docs, model, weights, repeat=False).filter("copies = 0").select("doc_id")
-    return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
+    """Each row of ``docs`` once, and again as often as its domains need to reach their target shares."""
+    rated = _rated(docs, docs.columns, model, weights, least=1.0, most=MOST)
+    return rated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

@@ -31,7 +31,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that stay so that the languages reach their target shares of words."""
+    """All documents, some repeated so that the languages reach their target shares of words."""
     return mixing.mix_documents(docs, queries.language_model(spark, data_dir), queries.LANGUAGE_WEIGHTS)
 
 

@@ -85,6 +85,17 @@ def test_rates_meet_the_targets(spark, docs, no_docs):
     assert mixing.document_rates(docs, mixing.fit_domains(made_up.limit(0)), {}).count() == docs.count()
 
 
+def test_mixing_repeats_scarce_domains_and_keeps_every_document(spark):
+    words = {"a": "alpha beta gamma delta", "b": "uno dos tres quatro", "c": "wyk zyx hyj kyw"}
+    rows = [(i, " ".join([words[d]] * 5), d) for i in range(400) for d in ["b" if i % 4 == 0 else "c" if i % 4 == 1 else "a"]]
+    made_up = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = mixing.fit_domains(made_up)
+    times = mixing.mix_documents(made_up, model, {"a": 0.5, "b": 0.5}).groupBy("doc_id", "domain").count().toPandas()
+    assert len(times) == 400
+    total = times.groupby("domain")["count"].sum()
+    assert total["a"] == 200 and 170 < total["b"] < 230 and total["c"] == 100
+
+
 def test_quality_on_held_out_documents(spark, data_root, docs, no_docs):
     tables = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(tables + "/labels.parquet")
@@ -114,7 +125,9 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_root):
     docs = spark.read.parquet(tables + "/documents.parquet")
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        before, docs = docs.count(), stage(spark, docs, tables).persist()
-        assert docs.columns == columns and 0.7 * before < docs.count() <= before, name
+        before, docs = docs.select("doc_id").distinct().count(), stage(spark, docs, tables).persist()
+        after = docs.select("doc_id").distinct().count()
+        assert docs.columns == columns and 0.7 * before < after <= before, name
+        assert after == before if name == "language_mix" else after == docs.count(), name
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
-    assert packed.select("doc_id").distinct().count() == docs.count()
+    assert packed.select("doc_id").distinct().count() == after and packed.filter("start = 0").count() == docs.count()
