@@ -1,12 +1,10 @@
 """Mixing domains to target weights with soft membership.
 
 A classifier fitted on a labelled table gives each document a probability for each
-domain; a text in two languages counts for both. A least-squares fit then finds
-non-negative rates at which to take documents, so that the expected words of each
-domain meet its target while rates stay near 1. Its projected-gradient steps are
-Spark aggregations that return one number per domain. A rate depends only on the
-document's probabilities and on the steps so far, so it is replayed from the short
-list of steps, and nothing per document is kept between them.
+domain; a text in two languages counts for both. Each domain gets a rate, and a
+document the mean of its domains' rates by their probabilities: of all rates that
+meet the targets, these are nearest to 1 by least squares. They follow from the words
+that each pair of domains shares, one small matrix summed over all documents.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqar.llm.texthash import LOWER, Chunk, chunks
@@ -24,9 +22,7 @@ from aqar.session import stored
 
 SAMPLE_DOCUMENTS = 4000  # labelled documents that the classifier is fitted on, at most
 PAIRS = 1024  # hashed pairs of neighbouring bytes
-STEPS = 40
-RATE = 0.5
-NEAR_ONE = 0.02
+SWEEPS = 10_000
 MOST = 4.0  # times that a document is taken
 
 
@@ -52,10 +48,15 @@ class DomainModel:
         return e / e.sum(1, keepdims=True)
 
 
-def fit_domains(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DomainModel:
-    """Fit on at most ``sample`` rows of ``labelled`` (doc_id, text, domain), drawn by a hash; NULLs take no part."""
+def fit_domains(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, among: DataFrame | None = None) -> DomainModel:
+    """Fit on at most ``sample`` rows of ``labelled`` (doc_id, text, domain), drawn by a hash; NULLs take no part.
+
+    With ``among``, only rows whose doc_id it has are drawn; no text is shuffled for that.
+    """
     known = labelled.filter("doc_id is not null and domain is not null and text is not null")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
+    ids = known.select("doc_id")
+    ids = ids if among is None else ids.join(among, "doc_id", "left_semi")
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
     rows = known.select("doc_id", "text", "domain").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
     domains = sorted(rows["domain"].unique())
     if not domains:
@@ -71,17 +72,26 @@ def fit_domains(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DomainMo
     return DomainModel(domains, w)
 
 
-def rates_after(shares: np.ndarray, steps: list[np.ndarray], least: float, most: float) -> np.ndarray:
-    """Rates of documents with these domain probabilities after the projected-gradient steps so far."""
-    rate = np.ones(len(shares))
-    for residual in steps:
-        rate = np.clip(rate - RATE * (shares @ residual + NEAR_ONE * (rate - 1)), least, most)
-    return rate
+def domain_rates(shared: np.ndarray, target: np.ndarray, least: float, most: float) -> np.ndarray:
+    """Rates between ``least`` and ``most`` at which the domains get their ``target`` words.
+
+    ``shared`` has the sum of words times both probabilities for each pair of domains. A domain misses its target only
+    with its rate at a limit. Domains without words, or with NaN as target, have rate 1.
+    """
+    rate = np.ones(len(target))
+    free = np.flatnonzero((shared.diagonal() > 0) & ~np.isnan(target))
+    for _ in range(SWEEPS):
+        before = rate.copy()
+        for d in free:
+            rate[d] = np.clip(rate[d] + (target[d] - shared[d] @ rate) / shared[d, d], least, most)
+        if np.abs(rate - before).max(initial=0) < 1e-9:
+            break
+    return np.round(rate, 6)
 
 
 def _rated(docs: DataFrame, columns: list[str], model: DomainModel, weights: dict[str, float], least: float,
            most: float) -> DataFrame:
-    """For each row of ``docs``: ``row`` with these columns, and n_words, domain, rate and copies."""
+    """For each row of ``docs``: ``row`` with these columns, and the other columns of ``document_rates``."""
     spark, k = docs.sparkSession, len(model.domains)
     shipped = spark.sparkContext.broadcast(model)
 
@@ -91,63 +101,63 @@ def _rated(docs: DataFrame, columns: list[str], model: DomainModel, weights: dic
         for _, _, chunk in chunks(text):
             x, n = pair_profiles(chunk)
             words += n.tolist()
-            p += list(np.round(shipped.value.probabilities(x), 2)) if k else [np.zeros(0)] * len(x)
+            p += list(shipped.value.probabilities(x)) if k else [np.zeros(0)] * len(x)
         return pd.DataFrame({"n_words": pd.Series(words, dtype="int64"), "p": pd.Series(p, dtype="object")})
 
     known = stored(docs.select(F.struct(*columns).alias("row"), profile("text").alias("of")), "domains").select("row", "of.*")
-    if not k:
-        return known.select("row", "n_words", F.lit(None).cast("string").alias("domain"), F.lit(1.0).alias("rate"),
-                            F.lit(1).alias("copies"))
-    alike = stored(known.filter("n_words > 0").groupBy("p").agg(F.sum("n_words").alias("words")), "alike-domains")
-
-    def totals(steps: list[np.ndarray]) -> np.ndarray:
-        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for b in batches:
-                p = np.stack(b["p"]) if len(b) else np.zeros((0, k))
-                yield pd.DataFrame([(b["words"].to_numpy() * rates_after(p, steps, least, most)) @ p])
-        names = [f"d{i}" for i in range(k)]
-        row = alike.mapInPandas(add, ", ".join(f"{n} double" for n in names)).agg(*[F.sum(n) for n in names]).first()
-        return np.array([x or 0.0 for x in row])
-
-    there = totals([])
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((k, k))
+        for b in batches:
+            if len(b):
+                p = np.stack(b["p"])
+                total += (p * b["n_words"].to_numpy()[:, None]).T @ p
+        i, j = np.indices((k, k))
+        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "words": total.ravel()})
+
+    shared = np.zeros((k, k))
+    sums = known.filter("n_words > 0").select("n_words", "p").mapInPandas(add, "i int, j int, words double")
+    for i, j, words in sums.groupBy("i", "j").agg(F.sum("words")).collect():
+        shared[i, j] = words
+    there = shared.sum(1)
     share = np.array([max(weights.get(d, 0.0), 0.0) for d in model.domains])
-    listed = np.array([d in weights for d in model.domains]) & (share.sum() > 0)
+    listed = np.array([d in weights for d in model.domains], bool) & (share.sum() > 0)
     share = share / (share.sum() or 1)
     wanted = share > 0
     total = max(there[listed].sum(), least * (there[wanted] / share[wanted]).max(initial=0))
-    target = np.where(listed, share * total, there)
-    scale = np.maximum(np.maximum(target, there), 1.0)
-    steps: list[np.ndarray] = []
-    now = there
-    for _ in range(STEPS):
-        steps.append(np.where(listed, (now - target) / scale, 0))
-        now = totals(steps)
-        if np.abs(np.where(listed, (now - target) / scale, 0)).max() < 1e-3:
-            break
-    names = model.domains
+    rates = domain_rates(shared, np.where(listed, share * total, np.nan), least, most)
+    reached = shared @ rates
+    reached = reached / (reached[listed].sum() or 1)
+
+    def of_domain(values: list, kind: str) -> Column:
+        """The value of the likeliest domain; NULL for a text without words."""
+        value = F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.array_position("p", F.array_max("p")).cast("int") - 1)
+        return F.when(F.col("n_words") > 0, value)
 
-    @F.pandas_udf("double")
-    def rate(p: pd.Series) -> pd.Series:
-        return pd.Series(rates_after(np.stack(p), steps, least, most) if len(p) else [], dtype="float64")
+    def if_listed(values: np.ndarray) -> list:
+        return [float(np.round(x, 6)) if there_is else None for x, there_is in zip(values, listed)]
 
-    worded = F.col("n_words") > 0
-    label = F.element_at(F.array(*[F.lit(n) for n in names]), F.array_position("p", F.array_max("p")).cast("int"))
+    parts = F.zip_with("p", F.array(*map(F.lit, rates.tolist())).cast("array<double>"), lambda p, r: p * r)
+    rate = F.round(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), 6)
     chance = F.pmod(F.xxhash64("row.doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    return (known.withColumn("rate", F.when(worded, rate("p")).otherwise(1.0))
-            .select("row", "n_words", F.when(worded, label).alias("domain"), "rate",
-                    (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int").alias("copies")))
+    return (known.withColumn("rate", F.when((F.col("n_words") > 0) & F.lit(k > 0), rate).otherwise(1.0))
+            .select("row", "n_words", of_domain(model.domains, "string").alias("domain"), "rate",
+                    (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int").alias("copies"),
+                    of_domain(if_listed(share), "double").alias("wanted_share"),
+                    of_domain(if_listed(reached), "double").alias("reached_share")))
 
 
 def document_rates(docs: DataFrame, model: DomainModel, weights: dict[str, float], least: float = 0.0,
                    most: float = MOST) -> DataFrame:
-    """For each row of ``docs``: doc_id, n_words, domain (the likeliest), rate and copies.
+    """For each row of ``docs``: doc_id, n_words, domain (the likeliest), rate, copies, wanted_share and reached_share.
 
     ``weights`` are the target shares of the domains they list; others keep rate 1. Rates lie between ``least`` and
     ``most``. The listed domains keep their total of words, or get a larger one where ``least`` needs it. ``copies`` is
     the rate rounded up or down by a hash of doc_id, so that it has the rate as its mean. A text without words, or
-    NULL, has rate 1 and NULL domain.
+    NULL, has rate 1 and NULL domain. The last two columns are the domain's target and expected shares of the listed
+    domains' words: they differ where a limit of the rates puts the target out of reach.
     """
-    return _rated(docs, ["doc_id"], model, weights, least, most).select("row.doc_id", "n_words", "domain", "rate", "copies")
+    return _rated(docs, ["doc_id"], model, weights, least, most).select("row.doc_id", "*").drop("row")
 
 
 def mix_documents(docs: DataFrame, model: DomainModel, weights: dict[str, float]) -> DataFrame:

@@ -92,9 +92,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model(spark: SparkSession, data_dir: str) -> mixing.DomainModel:
     """A classifier of languages, fitted on the documents that the label table lists."""
-    docs = _documents(spark, data_dir)
-    listed = read_table(spark, data_dir, "labels").select("doc_id").distinct()
-    return mixing.fit_domains(docs.join(listed, "doc_id", "left_semi").withColumn("domain", F.col("lang")))
+    docs = _documents(spark, data_dir).withColumn("domain", F.col("lang"))
+    return mixing.fit_domains(docs, among=read_table(spark, data_dir, "labels").select("doc_id").distinct())
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:

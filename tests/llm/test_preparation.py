@@ -85,6 +85,30 @@ def test_rates_meet_the_targets(spark, docs, no_docs):
     assert mixing.document_rates(docs, mixing.fit_domains(made_up.limit(0)), {}).count() == docs.count()
 
 
+def test_scarce_domains_reach_their_targets_or_the_result_says_so(spark):
+    words = {"a": "alpha beta gamma delta", "b": "uno dos tres quatro", "c": "wyk zyx hyj kyw"}
+    rows = [(i, " ".join([words[d]] * 5), d) for i in range(1000) for d in ["c" if i % 100 == 0 else "b" if i % 20 == 1 else "a"]]
+    made_up = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = mixing.fit_domains(made_up)
+    for target, reached in ((0.03, 0.03), (0.1, 0.04)):  # at most 4 times 1 %
+        weights = {"a": 0.85 - target, "b": 0.15, "c": target}
+        got = mixing.document_rates(made_up, model, weights).toPandas()
+        share = (got["rate"] * got["n_words"]).groupby(got["doc_id"].map({i: d for i, _, d in rows})).sum()
+        share /= share.sum()
+        told = got.groupby("domain")[["wanted_share", "reached_share"]].first()
+        assert abs(share["c"] - reached) < 0.005 and abs(share["b"] - 0.15) < 0.015 and got["rate"].max() <= 4
+        assert np.allclose(told["wanted_share"], [weights[d] for d in told.index])
+        assert np.allclose(told["reached_share"], share[told.index], atol=0.005)
+
+
+def test_domain_rates_are_exact_where_no_limit_holds():
+    shared = np.array([[80.0, 5, 1], [5, 8, 0], [1, 0, 1]])
+    rate = mixing.domain_rates(shared, np.array([60.0, 25, 3]), 0, 4)
+    assert np.allclose(shared @ rate, [60, 25, 3], atol=1e-3)
+    rate = mixing.domain_rates(shared, np.array([60.0, 25, 30]), 0, 4)
+    assert rate[2] == 4 and np.allclose((shared @ rate)[:2], [60, 25], atol=1e-3)
+
+
 def test_mixing_repeats_scarce_domains_and_keeps_every_document(spark):
     words = {"a": "alpha beta gamma delta", "b": "uno dos tres quatro", "c": "wyk zyx hyj kyw"}
     rows = [(i, " ".join([words[d]] * 5), d) for i in range(400) for d in ["b" if i % 4 == 0 else "c" if i % 4 == 1 else "a"]]
