@@ -22,35 +22,51 @@ def without_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]", "")
 
 
-def exact_groups(docs: DataFrame) -> DataFrame:
-    """For each row of ``docs``: doc_id, keep_id, group_size (long) and kept.
+def numbered(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``row`` with these columns of each row, and ``at``, a number that no other row has, whatever its doc_id."""
+    return stored(docs.select(F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("at")), "numbered-rows")
 
-    Texts are equal when they are the same without white space; NULL is an empty text. Of equal texts the one with
-    the most characters stays, then the one with the smallest doc_id (NULL ids first). Rows that share a doc_id and
-    a text stay or go together. Other columns are not read.
-    """
-    squeezed = without_space(F.col("text"))
-    short = stored(docs.select(
-        "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), F.length(squeezed).alias("length"),
-        F.xxhash64(F.substring(squeezed, 1, PREFIX_CHARS)).alias("prefix")), "text-lengths")
+
+def _squeezed(rows: DataFrame) -> DataFrame:
+    """``at``, doc_id, chars, the text without white space, and its length and the hash of its first characters."""
+    squeezed = without_space(F.col("row.text"))
+    return rows.select("at", "row.doc_id", F.length(F.coalesce("row.text", F.lit(""))).alias("chars"), squeezed.alias("squeezed"),
+                       F.length(squeezed).alias("length"), F.xxhash64(F.substring(squeezed, 1, PREFIX_CHARS)).alias("prefix"))
+
+
+def _members(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The groups of ``numbered`` rows that agree with others in length and prefix, and these lengths and prefixes."""
+    short = stored(_squeezed(rows).select("length", "prefix"), "text-lengths")
     lengths = short.groupBy("length").count().filter("count > 1").select("length")
     alike = stored(short.join(lengths, "length", "left_semi").groupBy("length", "prefix").count().filter("count > 1")
                    .select("length", "prefix"), "alike-texts")
-    full = (docs.select("doc_id", "text", F.length(F.coalesce("text", F.lit(""))).alias("chars"),
-                        F.length(squeezed).alias("length"), F.xxhash64(F.substring(squeezed, 1, PREFIX_CHARS)).alias("prefix"))
-            .join(alike, ["length", "prefix"], "left_semi")
-            .select("doc_id", "chars", F.unhex(F.sha2(squeezed, 256)).alias("digest")))
-    full = stored(full, "text-digests")
+    full = stored(_squeezed(rows).join(alike, ["length", "prefix"], "left_semi").select(
+        "at", "doc_id", "chars", F.unhex(F.sha2("squeezed", 256)).alias("digest")), "text-digests")
     groups = stored(full.groupBy("digest").agg(
-        F.min(F.struct((-F.col("chars")).alias("chars"), "doc_id"))["doc_id"].alias("keep_id"),
+        F.min(F.struct((-F.col("chars")).alias("chars"), "doc_id", "at")).alias("first"),
         F.count(F.lit(1)).alias("group_size")), "equal-texts")
-    members = full.join(groups, "digest").select("doc_id", "keep_id", "group_size")
-    alone = short.join(alike, ["length", "prefix"], "left_anti").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    return members.unionAll(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return full.join(groups, "digest").select(
+        "at", "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("at") == F.col("first.at")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256")), alike
+
+
+def exact_groups(docs: DataFrame) -> DataFrame:
+    """For each row of ``docs``: doc_id, keep_id, group_size (long), kept and text_sha256.
+
+    Texts are equal when they are the same without white space; NULL is an empty text. Of equal texts the one with
+    the most characters stays, then the one with the smallest doc_id (NULL ids first), and one row where several share
+    both. ``text_sha256`` is the digest of the text without white space. Other columns are not read.
+    """
+    rows = numbered(docs, ["doc_id", "text"])
+    members, alike = _members(rows)
+    alone = _squeezed(rows).select("doc_id", "length", "prefix", F.sha2("squeezed", 256).alias("text_sha256")).join(
+        alike, ["length", "prefix"], "left_anti").select(
+            "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
+    return members.drop("at").unionAll(alone)
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those whose text another, kept row has."""
-    dropped = exact_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, docs.columns)
+    dropped = _members(rows)[0].filter(~F.col("kept")).select("at")
+    return rows.join(dropped, "at", "left_anti").select("row.*")

@@ -57,9 +57,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays, with the digest of the text without white space."""
-    docs = _documents(spark, data_dir)
-    digests = docs.select("doc_id", F.sha2(exact_dedup.without_space(F.col("text")), 256).alias("text_sha256"))
-    return exact_dedup.exact_groups(docs).join(digests, "doc_id")
+    return exact_dedup.exact_groups(_documents(spark, data_dir))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

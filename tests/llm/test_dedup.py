@@ -21,6 +21,15 @@ def test_exact_groups(docs, no_docs, with_null_id, texts):
     assert exact_dedup.drop_exact_copies(with_null_id).count() == len(groups) + 1
 
 
+def test_exact_groups_have_one_row_for_each_row(spark):
+    rows = [(7, "a copy"), (7, "a text of its own"), (3, "a copy"), (None, "no id"), (5, "twice"), (5, "twice")]
+    got = exact_dedup.exact_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    digest = {t: hashlib.sha256(t.replace(" ", "").encode()).hexdigest() for _, t in rows}
+    assert sorted((r["text_sha256"], r["doc_id"] or 0, r["keep_id"] or 0, r["group_size"], r["kept"]) for r in got) == sorted([
+        (digest["a copy"], 7, 3, 2, False), (digest["a text of its own"], 7, 7, 1, True), (digest["a copy"], 3, 3, 2, True),
+        (digest["no id"], 0, 0, 1, True), (digest["twice"], 5, 5, 2, True), (digest["twice"], 5, 5, 2, False)])
+
+
 def _sets(texts):
     out = {}
     for i, t in texts:
