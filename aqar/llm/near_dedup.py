@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqar.llm.components import components
+from aqar.llm.exact_dedup import numbered
 from aqar.llm.texthash import U, Chunk, chunks, mix, stretch, windows
 from aqar.session import stored
 
@@ -169,6 +170,13 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` of which no near copy with a smaller doc_id is reachable."""
-    dropped = near_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without those that are linked to a kept one: of a group, a row with the smallest doc_id stays.
+
+    Rows that share a doc_id are compared each on its own.
+    """
+    rows = numbered(docs, docs.columns)
+    near = near_groups(rows.select(F.col("at").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("at"), "component_id")
+    near = stored(near.join(rows.select("at", "row.doc_id"), "at"), "near-rows")
+    first = near.groupBy("component_id").agg(F.min(F.struct("doc_id", "at"))["at"].alias("first"))
+    dropped = near.join(first, "component_id").filter("at != first").select("at")
+    return rows.join(dropped, "at", "left_anti").select("row.*")

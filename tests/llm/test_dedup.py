@@ -6,6 +6,7 @@ import numpy as np
 from aqar.llm import byte_dedup, exact_dedup, near_dedup, passage_dedup
 from aqar.llm.components import components
 
+NEAR = [f"word{i}" for i in range(80)]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -30,6 +31,15 @@ def test_exact_groups_have_one_row_for_each_row(spark):
         (digest["no id"], 0, 0, 1, True), (digest["twice"], 5, 5, 2, True), (digest["twice"], 5, 5, 2, False)])
 
 
+def test_copies_are_dropped_row_by_row(spark):
+    near = " ".join(NEAR)
+    rows = [(7, near + " end"), (7, "a text of its own"), (3, near), (5, "twice in this table"), (5, "twice in this table")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_dedup.drop_near_copies(docs).collect())) == sorted(set(rows[1:]))
+    same = docs.replace(near + " end", near, "text")
+    assert sorted(map(tuple, exact_dedup.drop_exact_copies(same).collect())) == sorted(set(rows[1:]))
+
+
 def _sets(texts):
     out = {}
     for i, t in texts:
