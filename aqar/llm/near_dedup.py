@@ -5,8 +5,9 @@ set are one entry from then on. In each of several independent trees, a node pic
 a few minwise tokens at random and sends each entry to one child per picked token;
 similar entries agree on most tokens and meet again, others part. Small nodes are
 compared exhaustively on their full sets, large ones branch further, and nodes that
-stay large (big groups of near copies) are compared in pairs of blocks. A pair at the
-threshold is lost by one tree with a chance of about 1/9, by all six with 2 in a million.
+stay large (big groups of near copies) are compared in pairs of blocks. Where nodes
+branch to full depth, all six trees lose a pair at the threshold with a chance of about
+80 in a million, and after one branching with less than 1 in a million.
 Links become components; what a node returns is a spanning forest of its links,
 never all pairs.
 """
