@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqar.llm import byte_dedup, exact_dedup, mixing, near_dedup, packing, passage_dedup, quality, sharding, token_counts, vector_search
+from aqar.llm import byte_dedup, exact_dedup, mixing, near_dedup, packing, passage_dedup, quality, sharding, token_automaton, token_counts, vector_search
 from aqar.session import shared_dir
 from aqar.sources.tables import read_table
 
@@ -40,6 +40,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    coded = token_automaton.encode_and_decode(_documents(spark, data_dir), tokenizer_path("word_bpe_49k.json"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes, contiguous in doc_id."""
     return sharding.shard_documents(_documents(spark, data_dir)).select(
