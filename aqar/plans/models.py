@@ -108,7 +108,7 @@ def _request_features(spark: SparkSession, data_dir: str, lookups: dict) -> Data
 
 def _predictions(tm, lookups: dict, feats: DataFrame, valid: DataFrame) -> DataFrame:
     """Each request with its prediction in 0..100 (``_v``) and the median of its cohort."""
-    pred = tm.model.transform(feats).select("request_id", F.col("prediction"))
+    pred = tm.predict(feats).select("request_id", "prediction")
     clipped = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(100.0))
     base = (pred.join(valid.select("request_id", "developer_name", "start_year"), "request_id")
             .withColumn("_v", clipped))
@@ -146,16 +146,11 @@ def delivery_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.lit(m[k]).cast("double").alias(k) for k in ("val_mae", "val_r2", "val_rmse")])
 
 
-def _explainer(spark: SparkSession, tm):
-    nodes = EX.node_table(spark, tm.path + "/model")
-    return EX.leaf_paths(nodes, list(tm.gbt.treeWeights))
-
-
 def shap_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-request, per-feature exact TreeSHAP contributions and the base value."""
     tm, lookups = delivery_bundle(spark, data_dir)
     feats, _ = _request_features(spark, data_dir, lookups)
-    groups, base = _explainer(spark, tm)
+    groups, base = EX.leaf_paths(tm.nodes)
     return EX.explain(feats, groups, base, list(FE.FEATURES))
 
 

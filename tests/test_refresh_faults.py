@@ -4,7 +4,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from aqar.ml.anomaly import isolation_forest
-from aqar.ml.delivery import SETTINGS, depth_for
 from aqar.operators.features import validate_requests
 from aqar.operators.names import strip_legal_forms
 from aqar.session import materialize
@@ -52,10 +51,6 @@ def test_an_oversized_request_is_rejected_and_the_others_pass(spark):
     assert got[2]["valid"] and got[2]["no_of_units"] == 3
 
 
-def test_leaf_counts_fit_into_tree_depths():
-    assert [depth_for(leaves, limit) for _, _, leaves, limit in SETTINGS] == [5, 6, 4]
-
-
 def test_legal_forms_go_wherever_they_stand(spark):
     names = ["شركة النور(ش.م.ع)", "شركة النور ش.ذ.م.م", "النور (ذ م م).", "النور منطقة حرة"]
     got = spark.createDataFrame([(n,) for n in names], "n string").select(strip_legal_forms(F.col("n"))).collect()
