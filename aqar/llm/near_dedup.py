@@ -4,37 +4,51 @@ A document is the set of its distinct five-word shingles. Documents with the sam
 set are one entry from then on. In each of several independent trees, a node picks
 a few minwise tokens at random and sends each entry to one child per picked token;
 similar entries agree on most tokens and meet again, others part. Small nodes are
-compared exhaustively on their full sets, large ones branch further, and nodes that
-stay large (big groups of near copies) are compared in pairs of blocks. Where nodes
-branch to full depth, all six trees lose a pair at the threshold with a chance of about
-80 in a million, and after one branching with less than 1 in a million.
-Links become components; what a node returns is a spanning forest of its links,
-never all pairs.
+compared exhaustively on their tokens. In a large node all entries are first compared with a
+few representatives. Those very close to one leave the node with it: whoever is
+similar to them is close enough to the representative to be found there too. The
+others branch on.
+
+Entries that look alike form classes, and only these are compared on their full sets, each
+sent once. In a class too large for one task, one entry is compared with all others, and
+those that it has no link with are then compared with all in blocks.
+
+A pair at the threshold that meets in no small node of six trees with two picks each has a
+chance of less than 1 in a million after one branching, and of 80 in a million after
+six. Links become components; what a comparison returns is a spanning forest of its
+links, never all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqar.llm.components import components
 from aqar.llm.exact_dedup import numbered
 from aqar.llm.texthash import U, Chunk, chunks, mix, stretch, windows
-from aqar.session import stored
+from aqar.session import stored, stored_within
 
 SHINGLE = 5
 SAME_OF_100 = 75  # links need 100 * intersection >= 75 * union
 TOKENS = 64  # minwise tokens of an entry
 TREES = 6
 PICKS = 2  # tokens picked by a node
-NODE_ENTRIES = 4096
-NODE_SHINGLES = 4_000_000
-DEPTH = 6
+NODE_ENTRIES = 512
+REPRESENTATIVES = 8
+ALIKE = 32  # equal tokens at which entries of a small node may be linked: half of them, 4.6 deviations below the threshold
+NEAR = 22  # the same for an entry and a representative
+CLOSE = 48  # equal tokens with a representative at which an entry leaves the node
+GROUP_ROWS = 20_000
+CLASS_SHINGLES = 4_000_000  # of a class that one task compares
 SEEDS = mix(np.arange(1, TOKENS + 1, dtype=U)) | U(1)
+LINKS = "a long, b long"
 
 
 def shingle_sets(chunk: Chunk) -> list[np.ndarray]:
@@ -52,7 +66,7 @@ def shingle_sets(chunk: Chunk) -> list[np.ndarray]:
 
 
 def minwise_tokens(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of TOKENS minwise tokens for each non-empty set."""
+    """A row of TOKENS minwise tokens, 32 bits each, for each non-empty set."""
     joined = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     out = np.empty((len(sets), TOKENS), U)
@@ -60,7 +74,7 @@ def minwise_tokens(sets: list[np.ndarray]) -> np.ndarray:
         h = joined * seed
         h ^= h >> U(31)
         out[:, i] = np.minimum.reduceat(h * U(0xC2B2AE3D27D4EB4F), starts)
-    return mix(out)
+    return mix(out).astype(np.uint32)
 
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,19 +82,51 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for i, j, chunk in chunks(b["text"]):
             sets = shingle_sets(chunk)
             full = [k for k, s in enumerate(sets) if len(s)]
-            tokens = dict(zip(full, minwise_tokens([sets[k] for k in full]).view(np.int64))) if full else {}
+            tokens = dict(zip(full, minwise_tokens([sets[k] for k in full]).view(np.int32))) if full else {}
             sums = [(int(s.sum()), int(np.bitwise_xor.reduce(mix(s + U(1))))) if len(s) else (0, 0) for s in sets]
             yield pd.DataFrame({"doc_id": b["doc_id"].iloc[i:j].to_numpy(), "n_shingles": [len(s) for s in sets],
                                 "same": [f"{x:x}-{y:x}" for x, y in sums],
-                                "tokens": [tokens.get(k, np.zeros(0, np.int64)) for k in range(len(sets))]})
+                                "tokens": [tokens.get(k, np.zeros(0, np.int32)) for k in range(len(sets))]})
 
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         for i, j, chunk in chunks(b["text"]):
-            part = b.iloc[i:j]
-            rows = [(n, d, s.tobytes()) for d, nodes, s in zip(part["doc_id"], part["nodes"], shingle_sets(chunk)) for n in nodes]
-            yield pd.DataFrame(rows, columns=["node", "doc_id", "shingles"])
+            yield pd.DataFrame({"class": b["class"].iloc[i:j], "doc_id": b["doc_id"].iloc[i:j],
+                                "shingles": [s.tobytes() for s in shingle_sets(chunk)]})
+
+
+def _forest(near: Callable[[int], np.ndarray], ids: np.ndarray) -> pd.DataFrame:
+    """Each id that is linked, directly or over others, to an earlier one, with it; ``near`` gives the earlier ones linked to k."""
+    root = np.arange(len(ids))
+    for k in range(1, len(ids)):
+        found = near(k)
+        if len(found):
+            joined = np.unique(np.append(root[found], k))
+            root[np.isin(root, joined)] = joined[0]
+    low = root != np.arange(len(ids))
+    return pd.DataFrame({"a": ids[low], "b": ids[root[low]]})
+
+
+def alike_in_nodes(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between entries of one node with at least ALIKE equal tokens."""
+    rows = rows.sort_values(["node", "doc_id"])
+    node, ids = rows["node"].to_numpy(), rows["doc_id"].to_numpy()
+    tokens = np.stack(rows["tokens"]).T.copy()
+    cut = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]]))
+    first, size = cut[:-1], np.diff(cut)
+    two = first[size == 2]
+    two = two[(tokens[:, two] == tokens[:, two + 1]).sum(0) >= ALIKE]
+    out = [pd.DataFrame({"a": ids[two + 1], "b": ids[two]})]
+    for a, n in zip(first[size > 2].tolist(), size[size > 2].tolist()):
+        own = tokens[:, a:a + n]
+        same = np.zeros((n, n), np.uint8)
+        for t in own:
+            same += t[:, None] == t
+        same = same >= ALIKE
+        if same.sum() > n:
+            out.append(_forest(lambda k, same=same: np.flatnonzero(same[k, :k]), ids[a:a + n]))
+    return pd.concat(out)
 
 
 def links_in_node(node: pd.DataFrame) -> pd.DataFrame:
@@ -92,59 +138,93 @@ def links_in_node(node: pd.DataFrame) -> pd.DataFrame:
     _, name, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(ids)), size)[np.argsort(name, kind="stable")]
     from_ = np.concatenate([[0], np.cumsum(count)])
-    root = np.arange(len(ids))
-    at = 0
-    for k in range(len(ids)):
-        own = name[at:at + size[k]]
-        at += size[k]
+    upto = np.cumsum(size)
+
+    def near(k: int) -> np.ndarray:
+        own = name[upto[k] - size[k]:upto[k]]
         own = own[count[own] > 1]
-        if not len(own):
-            continue
         run = count[own]
-        spots = np.repeat(from_[own] - np.concatenate([[0], np.cumsum(run)[:-1]]), run) + np.arange(run.sum())
+        spots = np.repeat(from_[own] - np.cumsum(run) + run, run) + np.arange(run.sum())
         shared = np.bincount(owner[spots], minlength=k + 1)[:k]
-        near = np.flatnonzero(100 * shared >= SAME_OF_100 * (size[:k] + size[k] - shared))
-        if len(near):
-            joined = np.unique(np.append(root[near], root[k]))
-            root[np.isin(root, joined)] = joined[0]
-    low = root != np.arange(len(ids))
-    return pd.DataFrame({"a": ids[low], "b": ids[root[low]]})
+        return np.flatnonzero(100 * shared >= SAME_OF_100 * (size[:k] + size[k] - shared))
+
+    return _forest(near, ids)
+
+
+def _children(entries: DataFrame, depth: int) -> DataFrame:
+    """Which children the entries (node, doc_id, tokens) go to: node and doc_id."""
+    pick = F.explode(F.sequence(F.lit(1), F.lit(PICKS))).alias("pick")
+    token = F.pmod(F.xxhash64("node", "pick", F.lit(depth)), F.lit(TOKENS)).cast("int")
+    return entries.select("*", pick).select(F.xxhash64("node", token, F.get("tokens", token)).alias("node"), "doc_id").distinct()
+
+
+def _looking_alike(entries: DataFrame, step: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links (a, b) between entries (doc_id, tokens) whose tokens suggest that they are similar."""
+    tree = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))).alias("node")
+    now, links, depth = entries.select("doc_id", "tokens", tree), [], 0
+
+    @F.pandas_udf("int")
+    def equal(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series((np.stack(one) == np.stack(other)).sum(1) if len(one) else [], dtype="int32")
 
+    while True:
+        children = step(_children(now, depth), "tree-nodes")
+        sizes = step(children.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "node-sizes")
+        few = F.col("n") <= NODE_ENTRIES
 
-def _tree_nodes(entries: DataFrame) -> DataFrame:
-    """``node`` and ``doc_id``: the entries of every node to compare."""
-    seed = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long")))
-    now = entries.select("doc_id", "n_shingles", "tokens", seed.alias("node"))
-    leaves = []
-    for depth in range(DEPTH):
-        pick = F.explode(F.sequence(F.lit(1), F.lit(PICKS))).alias("pick")
-        token = F.pmod(F.xxhash64("node", "pick"), F.lit(TOKENS)).cast("int")
-        children = stored(now.select("*", pick).select(
-            "doc_id", "n_shingles", F.xxhash64("node", token, F.get("tokens", token)).alias("node"),
-            *(["tokens"] if depth else [])).distinct(), "tree-nodes")
-        sizes = stored(children.groupBy("node").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("w"), F.bit_xor(F.xxhash64("doc_id")).alias("x"),
-            F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("s")).filter("n > 1"), "node-sizes")
-        small = (F.col("n") <= NODE_ENTRIES) & (F.col("w") <= NODE_SHINGLES)
-        # Trees often find the same group: nodes with the same entries are one.
-        leaves.append(children.join(sizes.filter(small), "node").select(
-            F.xxhash64("n", "x", "s").alias("node"), "doc_id"))
-        large = sizes.filter(~small)
-        if large.isEmpty():
-            break
-        now = children.join(large.select("node"), "node", "left_semi")
-        now = now if depth else now.join(entries.select("doc_id", "tokens"), "doc_id")
-        if depth == DEPTH - 1:  # a pair of blocks at a time
-            blocks = large.select("node", F.greatest(F.ceil(F.col("n") * 2 / NODE_ENTRIES), F.ceil(
-                F.col("w") * 2 / NODE_SHINGLES), F.lit(2)).alias("blocks"))
-            own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks"))
-            other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-            leaves.append(now.join(blocks, "node").select("node", "doc_id", own.alias("i"), other.alias("j")).select(
-                F.xxhash64("node", F.least("i", "j"), F.greatest("i", "j")).alias("node"), "doc_id"))
-    out = leaves[0]
-    for x in leaves[1:]:
-        out = out.unionAll(x)
-    return out.distinct()
+        def with_tokens(nodes: DataFrame) -> DataFrame:
+            own = children.join(nodes.select("node"), "node").groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+            return own.join(entries, "doc_id").select(F.explode("nodes").alias("node"), "doc_id", "tokens")
+
+        groups = max(1, (sizes.filter(few).agg(F.sum("n")).first()[0] or 0) // GROUP_ROWS)
+        links.append(step(with_tokens(sizes.filter(few)).groupBy(F.pmod(F.xxhash64("node"), F.lit(groups)))
+                          .applyInPandas(alike_in_nodes, LINKS), "alike"))
+        if sizes.filter(~few).isEmpty():
+            return reduce(DataFrame.unionAll, links)
+        large = step(with_tokens(sizes.filter(~few)), "large-nodes")
+        first = Window.partitionBy("node").orderBy("doc_id")
+        chosen = large.withColumn("k", F.row_number().over(first)).filter(F.col("k") <= REPRESENTATIVES).select(
+            "node", "k", F.col("doc_id").alias("b"), F.col("tokens").alias("of"))
+        compared = step(large.join(chosen, "node").withColumn("same", equal("tokens", "of")).filter(F.col("same") >= NEAR)
+                        .select("node", "doc_id", "b", "same"), "near-representatives")
+        links.append(compared.filter("doc_id > b").select(F.col("doc_id").alias("a"), "b"))
+        gone = compared.filter(F.col("same") >= CLOSE).select("node", "doc_id").distinct()
+        now, depth = large.join(gone, ["node", "doc_id"], "left_anti").select("doc_id", "tokens", "node"), depth + 1
+
+
+def _confirmed(sets: DataFrame, step: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links between rows (class, doc_id, shingles) of one class whose sets are similar; enough of them to connect all that are."""
+    weight = F.sum(F.length("shingles") / 8)
+    sizes = sets.groupBy("class").agg(weight.alias("w"), F.min("doc_id").alias("first"))
+    rows = step(sets.join(sizes, "class"), "class-sets")
+    small = rows.filter(F.col("w") <= CLASS_SHINGLES).select("class", "doc_id", "shingles").groupBy("class").applyInPandas(links_in_node, LINKS)
+    large = rows.filter(F.col("w") > CLASS_SHINGLES)
+    if large.isEmpty():
+        return small
+
+    @F.pandas_udf("boolean")
+    def linked(one: pd.Series, other: pd.Series) -> pd.Series:
+        out = []
+        for x, y in zip(one, other):
+            a, b = np.frombuffer(x, U), np.frombuffer(y, U)
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            out.append(100 * shared >= SAME_OF_100 * (len(a) + len(b) - shared))
+        return pd.Series(out, dtype=bool)
+
+    head = large.filter("doc_id = first").select("class", F.col("shingles").alias("of"))
+    compared = step(large.join(head, "class").select("class", "doc_id", "first", "w", linked("shingles", "of").alias("linked")), "compared-with-first")
+    star = compared.filter("linked and doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    apart = compared.filter("not linked").select("class", "doc_id")
+    # Blocks of those apart from the first meet blocks of all.
+    counts = apart.groupBy("class").agg(F.count(F.lit(1)).alias("apart"))
+    n = F.ceil(F.col("w") * 2 / CLASS_SHINGLES)
+    dealt = large.join(counts, "class").withColumn("block", F.pmod(F.xxhash64("doc_id"), n)).withColumn("n", n)
+    mine = dealt.join(apart, ["class", "doc_id"], "left_semi").select("class", "doc_id", "shingles", F.col("block").alias("i"),
+                                                                      F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("j"))
+    blocks = mine.select("class", "i").distinct()
+    others = dealt.join(blocks, "class").select("class", "doc_id", "shingles", "i", F.col("block").alias("j"))
+    pairs = mine.unionByName(others).select(F.xxhash64("class", "i", "j").alias("class"), "doc_id", "shingles")
+    return small.unionAll(star).unionAll(pairs.groupBy("class").applyInPandas(links_in_node, LINKS))
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -155,16 +235,22 @@ def near_groups(docs: DataFrame) -> DataFrame:
     form their own, with a NULL component. Rows that share a doc_id count as one node. Other columns are not read.
     """
     texts = docs.select("doc_id", "text")
-    sketches = stored(texts.mapInPandas(_sketches, "doc_id long, n_shingles long, same string, tokens array<long>"), "sketches")
+    sketches = stored(texts.mapInPandas(_sketches, "doc_id long, n_shingles long, same string, tokens array<int>"), "sketches")
     full = sketches.filter("n_shingles > 0 and doc_id is not null")
-    entries = stored(full.groupBy("n_shingles", "same").agg(
-        F.min(F.struct("doc_id", "tokens")).alias("e")).select("n_shingles", "same", "e.*"), "entries")
-    copies = (full.select("n_shingles", "same", F.col("doc_id").alias("a"))
-              .join(entries.select("n_shingles", "same", F.col("doc_id").alias("b")), ["n_shingles", "same"]).select("a", "b"))
-    nodes = stored(_tree_nodes(entries).groupBy("doc_id").agg(F.collect_list("node").alias("nodes")), "entry-nodes")
-    near = (texts.join(nodes, "doc_id").mapInPandas(_full_sets, "node long, doc_id long, shingles binary")
-            .groupBy("node").applyInPandas(links_in_node, "a long, b long"))
-    groups = components(copies.unionAll(near))
+    with ExitStack() as steps:
+        def step(rows: DataFrame, name: str) -> DataFrame:
+            return steps.enter_context(stored_within(rows, name))
+
+        entries = step(full.groupBy("n_shingles", "same").agg(
+            F.min(F.struct("doc_id", "tokens")).alias("e")).select("n_shingles", "same", "e.*"), "entries")
+        copies = (full.select("n_shingles", "same", F.col("doc_id").alias("a"))
+                  .join(entries.select("n_shingles", "same", F.col("doc_id").alias("b")), ["n_shingles", "same"]).select("a", "b"))
+        with ExitStack() as used:
+            alike = components(_looking_alike(entries.select("doc_id", "tokens"), lambda rows, name: used.enter_context(stored_within(rows, name))))
+        classes = alike.select(F.col("id").alias("doc_id"), F.col("component").alias("class"))
+        classes = step(classes.unionAll(classes.select("class", "class").distinct()), "classes")
+        near = _confirmed(texts.join(classes, "doc_id").mapInPandas(_full_sets, "class long, doc_id long, shingles binary"), step)
+        groups = components(copies.filter("a > b").unionAll(near))
     return (sketches.select("doc_id", "n_shingles").join(groups, sketches["doc_id"] == groups["id"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -62,13 +62,17 @@ def test_near_groups_equal_a_comparison_of_all_pairs(docs, no_docs, with_null_id
     assert near_dedup.drop_near_copies(with_null_id).filter("doc_id is null").count() == 1
 
 
-def test_large_nodes_are_compared_in_blocks(spark, monkeypatch):
+def test_large_nodes_and_classes_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "NODE_ENTRIES", 4)
-    monkeypatch.setattr(near_dedup, "DEPTH", 2)
     base = [f"w{i}" for i in range(100)]
     rows = [(i, " ".join(base[:-1] + [f"end{i}"])) for i in range(20)] + [(99, "something else entirely, not alike")]
-    got = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {**{i: 0 for i in range(20)}, 99: 99}
+    # A chain whose ends have nothing in common.
+    rows += [(1000 + i, " ".join(f"c{j}" for j in range(12 * i, 12 * i + 100))) for i in range(25)]
+    want = {**{i: 0 for i in range(20)}, 99: 99, **{1000 + i: 1000 for i in range(25)}}
+    for shingles in (near_dedup.CLASS_SHINGLES, 500):
+        monkeypatch.setattr(near_dedup, "CLASS_SHINGLES", shingles)
+        got = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert {r["doc_id"]: r["component_id"] for r in got.collect()} == want
 
 
 def test_components_of_a_long_chain(spark):
