@@ -163,9 +163,10 @@ def _looking_alike(entries: DataFrame, step: Callable[[DataFrame, str], DataFram
     tree = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))).alias("node")
     now, links, depth = entries.select("doc_id", "tokens", tree), [], 0
 
-    @F.pandas_udf("int")
-    def equal(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series((np.stack(one) == np.stack(other)).sum(1) if len(one) else [], dtype="int32")
+    @F.pandas_udf("array<int>")
+    def equal(own: pd.Series, others: pd.Series) -> pd.Series:
+        """How many tokens are those of each representative, whose tokens follow one another."""
+        return pd.Series([(np.reshape(y, (-1, TOKENS)) == x).sum(1).astype(np.int32) for x, y in zip(own, others)], dtype=object)
 
     while True:
         children = step(_children(now, depth), "tree-nodes")
@@ -183,24 +184,31 @@ def _looking_alike(entries: DataFrame, step: Callable[[DataFrame, str], DataFram
             return reduce(DataFrame.unionAll, links)
         large = step(with_tokens(sizes.filter(~few)), "large-nodes")
         first = Window.partitionBy("node").orderBy("doc_id")
-        chosen = large.withColumn("k", F.row_number().over(first)).filter(F.col("k") <= REPRESENTATIVES).select(
-            "node", "k", F.col("doc_id").alias("b"), F.col("tokens").alias("of"))
-        compared = step(large.join(chosen, "node").withColumn("same", equal("tokens", "of")).filter(F.col("same") >= NEAR)
-                        .select("node", "doc_id", "b", "same"), "near-representatives")
-        links.append(compared.filter("doc_id > b").select(F.col("doc_id").alias("a"), "b"))
-        gone = compared.filter(F.col("same") >= CLOSE).select("node", "doc_id").distinct()
+        chosen = (large.withColumn("k", F.row_number().over(first)).filter(F.col("k") <= REPRESENTATIVES).groupBy("node")
+                  .agg(F.sort_array(F.collect_list(F.struct("doc_id", "tokens"))).alias("r")))  # REPRESENTATIVES at most
+        compared = step(large.join(chosen, "node").select("node", "doc_id", "r.doc_id", equal("tokens", F.flatten("r.tokens")).alias("same"))
+                        .toDF("node", "doc_id", "first", "same").filter(F.array_max("same") >= NEAR), "near-representatives")
+        pair = F.explode(F.filter(F.arrays_zip("first", "same"), lambda x: (x["same"] >= NEAR) & (x["first"] < F.col("doc_id"))))
+        links.append(compared.select("doc_id", pair.alias("p")).select(F.col("doc_id").alias("a"), F.col("p.first").alias("b")))
+        gone = compared.filter(F.array_max("same") >= CLOSE).select("node", "doc_id")
         now, depth = large.join(gone, ["node", "doc_id"], "left_anti").select("doc_id", "tokens", "node"), depth + 1
 
 
-def _confirmed(sets: DataFrame, step: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Links between rows (class, doc_id, shingles) of one class whose sets are similar; enough of them to connect all that are."""
-    weight = F.sum(F.length("shingles") / 8)
-    sizes = sets.groupBy("class").agg(weight.alias("w"), F.min("doc_id").alias("first"))
-    rows = step(sets.join(sizes, "class"), "class-sets")
-    small = rows.filter(F.col("w") <= CLASS_SHINGLES).select("class", "doc_id", "shingles").groupBy("class").applyInPandas(links_in_node, LINKS)
-    large = rows.filter(F.col("w") > CLASS_SHINGLES)
-    if large.isEmpty():
+def _confirmed(texts: DataFrame, classes: DataFrame, step: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links between documents of one class whose sets are similar; enough of them to connect all that are.
+
+    ``classes`` has doc_id, class and the shingles w of the whole class.
+    """
+    def sets(own: DataFrame) -> DataFrame:
+        # Texts are too wide to be broadcast, and so few columns of classes that a shuffle of them costs nothing.
+        return texts.hint("shuffle_merge").join(own, "doc_id").mapInPandas(_full_sets, "class long, doc_id long, shingles binary")
+
+    fits = F.col("w") <= CLASS_SHINGLES
+    small = sets(classes.filter(fits)).groupBy("class").applyInPandas(links_in_node, LINKS)
+    crowded = classes.filter(~fits).groupBy("class").agg(F.min("doc_id").alias("first"), F.max("w").alias("w"))
+    if crowded.isEmpty():
         return small
+    large = step(sets(classes.filter(~fits)).join(crowded, "class"), "class-sets")
 
     @F.pandas_udf("boolean")
     def linked(one: pd.Series, other: pd.Series) -> pd.Series:
@@ -248,8 +256,9 @@ def near_groups(docs: DataFrame) -> DataFrame:
         with ExitStack() as used:
             alike = components(_looking_alike(entries.select("doc_id", "tokens"), lambda rows, name: used.enter_context(stored_within(rows, name))))
         classes = alike.select(F.col("id").alias("doc_id"), F.col("component").alias("class"))
-        classes = step(classes.unionAll(classes.select("class", "class").distinct()), "classes")
-        near = _confirmed(texts.join(classes, "doc_id").mapInPandas(_full_sets, "class long, doc_id long, shingles binary"), step)
+        classes = step(classes.unionAll(classes.select("class", "class").distinct()).join(entries.select("doc_id", "n_shingles"), "doc_id"), "classes")
+        weight = classes.groupBy("class").agg(F.sum("n_shingles").alias("w"))
+        near = _confirmed(texts, step(classes.join(weight, "class").select("doc_id", "class", "w"), "weighed-classes"), step)
         groups = components(copies.filter("a > b").unionAll(near))
     return (sketches.select("doc_id", "n_shingles").join(groups, sketches["doc_id"] == groups["id"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
