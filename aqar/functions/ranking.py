@@ -63,3 +63,32 @@ def average_rank(df: DataFrame, col: str, name: str) -> DataFrame:
     upto = number_rows(counts, ["_v"], totals={"_upto": "_c"})
     ranks = upto.select("_v", (F.col("_upto") - (F.col("_c") - 1) / 2.0).alias(name))
     return df.join(ranks, df[col].eqNullSafe(ranks["_v"]), "left").drop("_v")
+
+
+def exact_percentile(df: DataFrame, col: str, share: float, buckets: int = 1024) -> float | None:
+    """The value below which ``share`` of the non-NULL values lie, interpolated as by a full sort; NULL without values.
+
+    Each pass counts the values of a range in equal buckets and goes on with the bucket that holds the wanted place, so
+    neither a task nor the driver ever has more than ``buckets`` counts. ``df`` is read several times.
+    """
+    values = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
+    whole = values.agg(F.count("x"), F.min("x"), F.max("x")).first()
+    if not whole[0]:
+        return None
+
+    def value_at(place: int) -> float:
+        low, high, before = whole[1], whole[2], 0
+        while low < high:
+            bucket = F.least(F.floor((F.col("x") - low) / (high - low) * buckets), F.lit(buckets - 1))
+            rows = (values.filter(F.col("x").between(low, high)).groupBy(bucket.alias("b"))
+                    .agg(F.count("x").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).orderBy("b").collect())
+            for r in rows:
+                if place < before + r["n"]:
+                    break
+                before += r["n"]
+            low, high = r["low"], r["high"]
+        return low
+
+    at = share * (whole[0] - 1)
+    first = value_at(int(at))
+    return first if at == int(at) else first + (at - int(at)) * (value_at(int(at) + 1) - first)

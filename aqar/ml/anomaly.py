@@ -1,15 +1,14 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) as Spark jobs.
 
-1. Sampling: a bounded pool of rows is drawn by a hash of (seed, row key), so
-   it does not depend on partitioning; each tree then takes the psi = min(256, n)
-   pool rows with the smallest hash of (seed, tree, key).
+1. Sampling: each tree takes the psi = min(256, n) rows with the smallest hash of
+   (seed, tree, key), so it does not depend on partitioning.
 2. Building: ``groupBy(tree).applyInPandas`` grows each tree on its own <= psi
    rows (random feature, uniform threshold, depth limit ceil(log2 psi)).
 3. Scoring: the forest (trees x <= 2 psi nodes, bounded by psi and the tree
    count) is broadcast and every partition is scored in ``mapInPandas`` with a
    level-by-level vectorised traversal.
 4. Cut: rows strictly below the contamination percentile of all scores are
-   flagged; the percentile comes from one aggregation.
+   flagged; the percentile is exact.
 """
 
 from __future__ import annotations
@@ -22,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aqar.functions.ranking import exact_percentile
+
 EULER = 0.5772156649015329
 NODE_SCHEMA = ("tree int, node int, feature int, threshold double, left int, right int, "
                "size int, depth int")
@@ -125,7 +126,7 @@ def score_rows(X: np.ndarray, trees: list[dict], psi: int) -> np.ndarray:
 
 
 def isolation_forest(df: DataFrame, key: str, features: list[str], contamination: float,
-                     n_trees: int = 200, seed: int = 42, exact_cut: bool = True) -> DataFrame:
+                     n_trees: int = 200, seed: int = 42) -> DataFrame:
     """Adds ``anomaly_score`` and ``is_anomaly`` (strictly below the contamination percentile)."""
     nodes, psi = fit_forest(df, key, features, n_trees, seed)
     bc = df.sparkSession.sparkContext.broadcast((_forest_arrays(nodes), psi))
@@ -142,8 +143,7 @@ def isolation_forest(df: DataFrame, key: str, features: list[str], contamination
 
     schema = T.StructType(list(df.schema.fields) + [T.StructField("anomaly_score", T.DoubleType())])
     scored = df.mapInPandas(run, schema).persist()
-    cut = (scored.select(F.percentile("anomaly_score", contamination)).scalar() if exact_cut
-           else scored.select(F.percentile_approx("anomaly_score", contamination, 100000)).scalar())
+    cut = F.lit(exact_percentile(scored, "anomaly_score", contamination)).cast("double")
     return scored.withColumn("is_anomaly", F.col("anomaly_score") < cut)
 
 

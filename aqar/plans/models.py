@@ -176,7 +176,7 @@ def transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = rows.withColumn("_key", F.concat_ws("|", "period_label", "property_type"))
     imputed = AN.impute_median_finite(keyed.select("_key", *feats), feats).select(
         "_key", *[F.col(c).alias("_x_" + c) for c in feats])
-    scored = AN.isolation_forest(imputed, "_key", ["_x_" + c for c in feats], 0.05, exact_cut=True)
+    scored = AN.isolation_forest(imputed, "_key", ["_x_" + c for c in feats], 0.05)
     return (keyed.join(scored.select("_key", "anomaly_score", "is_anomaly"), "_key")
             .select("year", "quarter_number", "period_label", "property_type", "value_aed", "count",
                     "avg_value_per_txn", "anomaly_score", "is_anomaly"))
@@ -188,7 +188,7 @@ def project_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = ["percent_completed", "no_of_units", "total_assets", "planned_duration_days"]
     imputed = AN.impute_median_finite(pr.select("project_id", *feats), feats).select(
         "project_id", *[F.col(c).alias("_x_" + c) for c in feats])
-    scored = AN.isolation_forest(imputed, "project_id", ["_x_" + c for c in feats], 0.03, exact_cut=False)
+    scored = AN.isolation_forest(imputed, "project_id", ["_x_" + c for c in feats], 0.03)
     return (pr.join(scored.select("project_id", "anomaly_score", "is_anomaly"), "project_id")
             .select("project_id", "master_project_en", "area_name_en", "developer_name", "project_status",
                     "percent_completed", "no_of_units", "planned_duration_days", "anomaly_score", "is_anomaly"))

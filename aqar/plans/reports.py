@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from aqar.operators import supply as S
 from aqar.plans import ingest
 from aqar.plans.market import summary
 from aqar.plans.projects import AS_OF
-from aqar.sources import workbook as WB
+from aqar.session import stored
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row dashboard headline: momentum, pipeline, risk, stalled projects, peak supply year, coverage."""
@@ -93,17 +95,17 @@ def weekly_report(spark: SparkSession, data_dir: str, forecast_type: str = "Unit
         F.col("reputation_score").alias("value"),
         F.format_string("%d projects, %.1f%% delivered", "n_projects", "delivered_rate").alias("text"))
     parts = [growth, movers, split, devs]
-    try:
-        fc = models.forecast_all(spark, data_dir).filter(
-            (F.col("property_type") == forecast_type) & F.col("is_forecast")).orderBy("ds").limit(1)
+    try:  # the forecast is worked out here, so that its failure leaves the rest of the report
+        fc = stored(models.forecast_all(spark, data_dir).filter(
+            (F.col("property_type") == forecast_type) & F.col("is_forecast")).orderBy("ds").limit(1), "report-forecast")
         parts.append(fc.select(F.lit("forecast").alias("section"), F.lit(1).alias("rank"),
                                F.date_format("ds", "yyyy-MM-dd").alias("label"), F.lit("yhat").alias("metric"),
                                F.col("yhat").alias("value"),
                                F.format_string("%s next quarter: %s (80%%: %s to %s)", F.lit(forecast_type),
                                                F.format_number("yhat", 0), F.format_number("yhat_lower", 0),
                                                F.format_number("yhat_upper", 0)).alias("text")))
-    except Exception:
-        pass
+    except Exception as e:
+        logging.getLogger(__name__).warning("the report has no forecast: %s", e)
     an = models.transaction_anomalies(spark, data_dir).persist()
     n_flag = an.filter("is_anomaly").select(F.count(F.lit(1)).cast("double")).scalar()
     parts.append(spark.range(1).select(F.lit("anomalies").alias("section"), F.lit(0).alias("rank"),
@@ -140,8 +142,3 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.read("snapshot_manifest").withColumn(
         "refreshed_rows", F.when(F.col("component") == "clean_transactions", F.lit(loaded.get("transactions")))
         .when(F.col("component") == "clean_projects", F.lit(loaded.get("projects"))))
-
-
-def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the first sheet of every ``.xlsx`` workbook under ``folder`` as text cells."""
-    return WB.scan_workbooks(spark, folder)

@@ -1,16 +1,20 @@
 """Keep a current-projects table up to date from the API page log, as a stream.
 
-Pages arrive in any order, late or twice. Each micro-batch stages its pages,
-re-evaluates only the fetches it touched (a semi-join on fetch_id against all
-staged pages), and applies every fetch that is now complete and successful and
-not applied before: its valid records replace the current row of a project
-when the fetch's page-1 ``fetched_at`` is later (ties: larger fetch_id).
-Projects missing from a later fetch keep their last row. The merge is a
-grouped ``max_by`` per project, so the result does not depend on arrival order.
+Pages arrive in any order, late or twice. The stream keeps the pages of each unfinished
+fetch as keyed state. As soon as a fetch is whole and successful its pages are passed on,
+once, and only a mark of it stays; so a batch reads its own pages and the state of their
+fetches, however long the log is. The valid records of a fetch replace the current row
+of a project when its page-1 ``fetched_at`` is later (ties: larger fetch_id). Projects missing
+from a later fetch keep their last row. The merge is a grouped ``max_by`` per project, so the
+result does not depend on arrival order, and a repeated merge changes nothing.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +23,7 @@ from aqar.operators import projects as P
 from aqar.operators.progress import percent_changes
 from aqar.sources import api_pages as API
 from aqar.sinks.store import TableStore
-from aqar.streaming.batches import BatchLog, stream_files
+from aqar.streaming.batches import BatchLog, keep_state_on_disk, stream_files
 
 CURRENT_COLUMNS = ("project_id", "fetch_id", "fetched_at", "project_name", "area_id", "area_name_en",
                    "developer_id", "developer_name", "master_developer_name", "project_status", "project_type",
@@ -47,6 +51,33 @@ def merge_current(current: DataFrame, new_rows: DataFrame) -> DataFrame:
             .select("project_id", *[F.col("r." + c).alias(c) for c in others]))
 
 
+def finished_fetches(pages: DataFrame) -> DataFrame:
+    """The pages of each fetch, up to its last one, in the batch in which it becomes whole and successful.
+
+    ``pages`` is a stream of the page log. A fetch has at most MAX_PAGES pages, which bounds its state.
+    """
+    names = pages.columns
+    parsed = API.with_records(pages, names).select(*names, "ok", "n_records")
+
+    def collect(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        known = pickle.loads(state.get[0]) if state.exists else {}
+        if known is None:  # passed on before
+            return
+        for b in batches:
+            for row in b.itertuples(index=False):
+                if row.page_no >= 1:
+                    known.setdefault(row.page_no, tuple(row))
+        at = {n: dict(zip([*names, "ok", "n_records"], row)) for n, row in known.items()}
+        last = min((n for n, r in at.items() if r["ok"] and API.ends_fetch(n, r["n_records"], r["page_size"])), default=0)
+        if last and all(n in at and at[n]["ok"] for n in range(1, last + 1)):
+            state.update((pickle.dumps(None),))
+            yield pd.DataFrame([known[n][:len(names)] for n in range(1, last + 1)], columns=names)
+        else:
+            state.update((pickle.dumps(known),))
+
+    return parsed.groupBy("fetch_id").applyInPandasWithState(collect, pages.schema, "pages binary", "append", "NoTimeout")
+
+
 class ApiUpsert:
     def __init__(self, spark: SparkSession, store: TableStore, stream: str, page_schema: T.StructType):
         self.spark = spark
@@ -63,20 +94,11 @@ class ApiUpsert:
         cur = self.current()
         self.store.publish(self.table, merge_current(rows.limit(0) if cur is None else cur, rows))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.is_committed(batch_id):
-            return
-        self.log.write(batch_id, "pages", batch.select(*self.page_schema.fieldNames()))
-        touched = batch.select("fetch_id").distinct()
-        pages = self.log.read(self.spark, "pages", self.page_schema).join(touched, "fetch_id", "left_semi")
-        applied = self.log.read(self.spark, "applied", APPLIED_SCHEMA)
-        done = API.fetch_status(API.parsed_pages(pages)).filter("succeeded").select("fetch_id")
-        new_ids = done.join(applied, "fetch_id", "left_anti").persist()
-        if not new_ids.isEmpty():
-            self.keep(batch_id, fetch_rows(pages, new_ids))
-            self.log.write(batch_id, "applied", new_ids.select(F.col("fetch_id").cast("long")))
-        new_ids.unpersist()
-        self.log.finish(batch_id)
+    def apply(self, pages: DataFrame, batch_id: int) -> None:
+        pages = pages.persist()
+        if not pages.isEmpty():
+            self.keep(batch_id, fetch_rows(pages, pages.select("fetch_id").distinct()))
+        pages.unpersist()
 
 
 class ApiHistory(ApiUpsert):
@@ -88,7 +110,8 @@ class ApiHistory(ApiUpsert):
 
 def _process(up: ApiUpsert, source_path: str, stream: str) -> T.StructType:
     """Apply every page available now, resuming from the checkpoint; returns the schema of a fetch's rows."""
-    q = (stream_files(up.spark, source_path, up.page_schema)
+    keep_state_on_disk(up.spark)
+    q = (finished_fetches(stream_files(up.spark, source_path, up.page_schema))
          .writeStream.foreachBatch(up.apply)
          .option("checkpointLocation", f"{up.store.root}/streams/{stream}/checkpoint")
          .trigger(availableNow=True).start())

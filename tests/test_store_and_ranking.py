@@ -1,9 +1,10 @@
 import tempfile
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aqar.functions.ranking import average_rank, number_rows, rank_rows
+from aqar.functions.ranking import average_rank, exact_percentile, number_rows, rank_rows
 from aqar.sinks.store import TableStore
 
 
@@ -38,3 +39,12 @@ def test_average_rank_shares_ties(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (2.0,), (3.0,), (None,)], "x double")
     ranks = sorted((r["x"], r["rk"]) for r in average_rank(df.filter("x is not null"), "x", "rk").collect())
     assert ranks == [(1.0, 1.0), (2.0, 2.5), (2.0, 2.5), (3.0, 4.0)]
+
+
+def test_exact_percentile_equals_a_full_sort(spark):
+    rng = np.random.default_rng(4)
+    for values in ([5.0], [1.0, 2.0, 2.0, 9.0], rng.normal(0, 1, 3000).tolist(), (10.0 ** rng.uniform(-8, 8, 500)).tolist()):
+        rows = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
+        for share in (0.0, 0.03, 0.5, 1.0):
+            assert np.isclose(exact_percentile(rows, "x", share, buckets=16), np.quantile(values, share), rtol=1e-12)
+    assert exact_percentile(rows.limit(0), "x", 0.5) is None
