@@ -15,6 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 OUTPUT_SCHEMA = ("property_type string, ds date, yhat double, yhat_lower double, yhat_upper double, "
                  "actual double, is_forecast boolean")
@@ -117,3 +118,27 @@ def forecast_all(series: DataFrame, periods: int = 4, seed: int = 42) -> DataFra
     """Forecast every property type's series; series under 4 points give no rows."""
     return series.groupBy("property_type").applyInPandas(
         lambda p: forecast_one(p, periods=periods, seed=seed), OUTPUT_SCHEMA)
+
+
+def backtest(series: DataFrame, periods: int = 4, seed: int = 42) -> DataFrame:
+    """How far forecasts made at past points of each series missed, by type and calendar quarters ahead.
+
+    Every point with three earlier ones is an origin; its forecast sees no later point. Quarters without a value aren't checked.
+    naive_mae is the error of expecting the origin's value; coverage the percentage of values within the interval.
+    """
+    known = series.select("property_type", "ds", "y")
+    ends = known.select("property_type", F.col("ds").alias("origin"), F.col("y").alias("last"))
+    seen = known.join(ends, "property_type").filter("ds <= origin")  # series are as long as the calendar, not the data
+
+    def replay(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        made = forecast_one(part[["property_type", "ds", "y"]], periods=periods, seed=seed)
+        made = made[made["is_forecast"].astype(bool)]
+        return made[["property_type", "ds", "yhat", "yhat_lower", "yhat_upper"]].assign(
+            origin=key[1], last=part["last"].iloc[0], quarters_ahead=range(1, len(made) + 1))
+
+    made = seen.groupBy("property_type", "origin").applyInPandas(
+        replay, "property_type string, ds date, yhat double, yhat_lower double, yhat_upper double, origin date, last double, quarters_ahead int")
+    return made.join(known, ["property_type", "ds"]).groupBy("property_type", "quarters_ahead").agg(
+        F.count(F.lit(1)).alias("n_checks"), F.avg(F.abs(F.col("yhat") - F.col("y"))).alias("mae"),
+        F.avg(F.abs(F.col("last") - F.col("y"))).alias("naive_mae"),
+        (F.avg(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")).cast("double")) * 100).alias("coverage"))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqar.functions.numbers import is_whole, safe_div
+from aqar.functions.ranking import number_rows
+from aqar.session import stored
 
 FEATURES = ("no_of_units", "no_of_buildings", "no_of_villas", "no_of_lands", "total_assets",
             "planned_duration_days", "start_year", "dev_n_projects", "dev_total_units",
@@ -211,6 +213,56 @@ def featurize_requests(valid_requests: DataFrame, reference: DataFrame, categori
         type_code(categories).alias("project_type_code"))
 
 
+def features_from_others(pr: DataFrame, others: DataFrame) -> DataFrame:
+    """The twelve features of projects, with everything that concerns other projects taken from ``others`` alone."""
+    year = others.select(F.median(F.col("start_year").cast("double"))).scalar()
+    asked = pr.select(F.col("project_id").alias("request_id"), F.lit(True).alias("valid"), "developer_name", "project_type", *COUNTS,
+                      "planned_duration_days", F.coalesce(F.col("start_year").cast("double"), year).alias("start_year"))
+    return (featurize_requests(asked, developer_reference(others), type_categories(others))
+            .withColumnRenamed("request_id", "project_id").fillna(0.0, ["planned_duration_days", "start_year"]))
+
+
+def feature_drift(training: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per feature: n_train, n_requests, train_mean, request_mean and psi, the population stability index of requests.
+
+    Values are rounded to 6 decimals. The training values' deciles, each an observed value, bound the bins and belong to the
+    bin below. Shares under 0.0001 count as that. Means and psi are NULL when a side has no rows.
+    """
+    def long(df: DataFrame, train: int) -> DataFrame:
+        return df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.round(F.col(c).cast("double"), 6).alias("value"))
+                                             for c in FEATURES])).alias("f")).select("f.*", F.lit(train).alias("train"))
+
+    both = long(training, 1).unionAll(long(requests, 0)).groupBy("feature", "value").agg(
+        F.sum("train").alias("t"), F.sum(1 - F.col("train")).alias("r"))
+    placed = number_rows(both, ["feature", "value"], totals={"upto": "t"})
+    total = placed.groupBy("feature").agg(F.sum("t").alias("n"), (F.min(F.col("upto") - F.col("t"))).alias("before"))
+    own = stored(placed.join(total, "feature").withColumn("upto", F.col("upto") - F.col("before")), "feature-values")
+    cut = [F.min(F.when((F.col("upto") * 10 >= F.col("n") * k) & (F.col("n") > 0), F.col("value"))) for k in range(1, 10)]
+    cuts = own.groupBy("feature").agg(F.array_distinct(F.array_compact(F.array(*cut))).alias("cuts"))
+    place = F.size(F.filter("cuts", lambda c: c < F.col("value")))
+    sums = own.join(cuts, "feature").groupBy("feature", "cuts", place.alias("bin")).agg(
+        F.sum("t").alias("t"), F.sum("r").alias("r"), F.sum(F.col("value") * F.col("t")).alias("ts"), F.sum(F.col("value") * F.col("r")).alias("rs"))
+    one = sums.groupBy("feature", "cuts").agg(
+        F.sum("t").alias("n_train"), F.sum("r").alias("n_requests"), F.sum("ts").alias("ts"), F.sum("rs").alias("rs"),
+        F.map_from_entries(F.collect_list(F.struct("bin", F.struct("t", "r")))).alias("bins"))  # ten at most
+
+    def share(k: Column, side: str, n: str) -> Column:
+        count = F.coalesce(F.try_element_at("bins", k).getField(side), F.lit(0))
+        return F.greatest(F.try_divide(count, F.col(n)), F.lit(0.0001))
+
+    def part(k: Column) -> Column:
+        p, q = share(k, "t", "n_train"), share(k, "r", "n_requests")
+        return (q - p) * F.log(q / p)
+
+    psi = F.aggregate(F.transform(F.sequence(F.lit(0), F.size("cuts")), part), F.lit(0.0), lambda a, b: a + b)
+    names = training.sparkSession.createDataFrame([(c,) for c in FEATURES], "feature string")
+    zero = F.lit(0).cast("long")
+    return names.join(one, "feature", "left").select(
+        "feature", F.coalesce("n_train", zero).alias("n_train"), F.coalesce("n_requests", zero).alias("n_requests"),
+        F.try_divide("ts", "n_train").alias("train_mean"), F.try_divide("rs", "n_requests").alias("request_mean"),
+        F.when((F.col("n_train") > 0) & (F.col("n_requests") > 0), psi).alias("psi"))
+
+
 def risk_band(pct: Column) -> Column:
     return (F.when(pct >= 80, "low").when(pct >= 55, "moderate").when(pct >= 30, "elevated").otherwise("high"))
 

@@ -197,3 +197,13 @@ def project_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-quarter trend forecast of the Sales ticket per property type."""
     return FC.forecast_all(M.forecast_series(summary(spark, data_dir)), periods=4, seed=42)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the ticket forecasts of past quarters missed, and how often their interval held."""
+    return FC.backtest(M.forecast_series(summary(spark, data_dir)), periods=4, seed=42)
+
+
+def expected_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every project's completion against a model that never saw it."""
+    return DL.expected_completion(clean_projects(spark, data_dir))
