@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqar.llm.repeats import distinct_by_text, shared_marks
-from aqar.llm.texthash import U, Chunk, chunks, mix, stretch
+from aqar.llm.texthash import U, Chunk, chunks, mix, stretch, with_missing_ids, with_whole_ids
 from aqar.session import stored, stored_within
 
 WINDOW = 50
@@ -253,5 +253,5 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
             found = step(_with_bytes(docs, crowded).mapInPandas(_divide(division), PIECES), "pieces")
     spans = reduce(DataFrame.unionAll, spans)
     gone = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
-    return docs.select("doc_id", "text").join(gone, "doc_id", "left").mapInPandas(
-        _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
+    return with_missing_ids(with_whole_ids(docs.select("doc_id", "text").join(gone, "doc_id", "left")).mapInPandas(
+        _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary"))

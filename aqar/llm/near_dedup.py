@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from aqar.llm.components import components
 from aqar.llm.exact_dedup import numbered
-from aqar.llm.texthash import U, Chunk, chunks, mix, stretch, windows
+from aqar.llm.texthash import U, Chunk, chunks, mix, stretch, windows, with_missing_ids, with_whole_ids
 from aqar.session import stored, stored_within
 
 SHINGLE = 5
@@ -243,7 +243,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
     form their own, with a NULL component. Rows that share a doc_id count as one node. Other columns are not read.
     """
     texts = docs.select("doc_id", "text")
-    sketches = stored(texts.mapInPandas(_sketches, "doc_id long, n_shingles long, same string, tokens array<int>"), "sketches")
+    sketches = stored(with_missing_ids(with_whole_ids(texts).mapInPandas(
+        _sketches, "doc_id long, n_shingles long, same string, tokens array<int>")), "sketches")
     full = sketches.filter("n_shingles > 0 and doc_id is not null")
     with ExitStack() as steps:
         def step(rows: DataFrame, name: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqar.functions.ranking import number_rows
+from aqar.llm.texthash import with_missing_ids, with_whole_ids
 from aqar.session import stored
 
 SEQUENCE = 4096
@@ -107,7 +108,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, sequence: int
                          for at in range(0, len(ids), 4 * sequence) for part in (ids[at:at + 4 * sequence],)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return with_missing_ids(with_whole_ids(docs.select("doc_id", "text")).mapInPandas(cut, PIECES))
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int, sequence: int = SEQUENCE, step: int = STEP) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqar.llm.repeats import distinct_by_text, shared_marks
-from aqar.llm.texthash import U, Chunk, chunks, mix, stretch, windows
+from aqar.llm.texthash import U, Chunk, chunks, mix, stretch, windows, with_missing_ids, with_whole_ids
 from aqar.session import stored
 
 WINDOW = 50
@@ -117,5 +117,5 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     first = stored(each.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                    .filter("first < last").select("window", "first"), "first-windows")
     gone = each.join(first, "window").filter("doc_id > first").groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
-    return docs.select("doc_id", "text").join(gone, "doc_id", "left").mapInPandas(
-        _kept, "doc_id long, n_words long, n_removed long, kept_text string")
+    return with_missing_ids(with_whole_ids(docs.select("doc_id", "text").join(gone, "doc_id", "left")).mapInPandas(
+        _kept, "doc_id long, n_words long, n_removed long, kept_text string"))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqar.llm.texthash import Chunk, chunks, stretch
+from aqar.llm.texthash import Chunk, chunks, stretch, with_missing_ids, with_whole_ids
 
 SAMPLE_DOCUMENTS = 8000  # labelled documents that the model is fitted on, at most
 STEPS = 150
@@ -185,7 +185,7 @@ def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
         for b in batches:
             yield pd.DataFrame({"doc_id": b["doc_id"], "score": shipped.value.scores(b["text"])})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    return with_missing_ids(with_whole_ids(docs.select("doc_id", "text")).mapInPandas(score, "doc_id long, score double"))
 
 
 def drop_bad_documents(docs: DataFrame, model: LineModel, least: float = 0.3) -> DataFrame:

@@ -40,6 +40,9 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
-    """Write whole documents to ``path``, one folder ``shard=N`` for each shard."""
-    places = shard_documents(docs, shards).select("doc_id", "shard").distinct()
-    docs.drop("shard").join(places, "doc_id").write.partitionBy("shard").parquet(path)
+    """Write whole documents to ``path``, one folder ``shard=N`` for each shard; each row goes to one, also where ids repeat."""
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    sized = docs.drop("shard").select("doc_id", F.struct(*[c for c in docs.columns if c != "shard"]).alias("row"),
+                                      (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = balanced_shards(sized, "size", ["doc_id", "size", "text_crc32"], shards)
+    placed.select("row.*", "shard").write.partitionBy("shard").parquet(path)

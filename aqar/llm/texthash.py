@@ -12,6 +12,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 U = np.uint64
 CHUNK_BYTES = 1 << 20
@@ -85,6 +87,19 @@ def windows(names: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:-size]) * inverse[:len(names) - size + 1])
 
 
+NO_ID = -(1 << 63)
+
+
+def with_whole_ids(rows: DataFrame) -> DataFrame:
+    """NULL ids as NO_ID: pandas turns a column with missing numbers into floats, which alter large ids."""
+    return rows.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+
+
+def with_missing_ids(rows: DataFrame) -> DataFrame:
+    """NO_ID as NULL again."""
+    return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+
+
 def chunks(texts, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Chunk]]:
     """Consecutive texts (None as empty) by about ``limit`` bytes: first and last position, and their chunk."""
     part: list[bytes] = []

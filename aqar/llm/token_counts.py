@@ -60,5 +60,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
                .mapInPandas(encode, "digest binary, n_tokens long")
                .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
     counted.select("digest", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
-    counts = _cached(spark, cache).filter(F.col("tokenizer") == version).select("digest", "n_tokens")
+    # Two runs at once may have stored a digest twice.
+    counts = _cached(spark, cache).filter(F.col("tokenizer") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return keys.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")

@@ -78,11 +78,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block_rows: int =
 
     Both inputs have vec_id and weights (array of whole numbers; shorter vectors count as 0 beyond their end).
     Rows with a NULL id, NULL weights or a NULL among them take no part. Scores must fit in a long. Equal scores go to
-    the smaller vec_id. Candidates with the query's own id are left out. Rows that repeat a vec_id are one vector.
+    the smaller vec_id. Candidates with the query's own id are left out. Of rows that share a vec_id, the one with the smallest weights counts.
     """
     sound = F.col("vec_id").isNotNull() & F.col("weights").isNotNull() & ~F.exists("weights", F.isnull)
-    cand = stored(vectors.filter(sound).select("vec_id", "weights").dropDuplicates(["vec_id"]), "vectors")
-    ask = stored(queries.filter(sound).select("vec_id", "weights").dropDuplicates(["vec_id"]), "vector-queries")
+    cand = stored(vectors.filter(sound).groupBy("vec_id").agg(F.min("weights").alias("weights")), "vectors")
+    ask = stored(queries.filter(sound).groupBy("vec_id").agg(F.min("weights").alias("weights")), "vector-queries")
     c_blocks, q_blocks = (max(1, -(-df.count() // block_rows)) for df in (cand, ask))
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
