@@ -40,7 +40,7 @@ SAME_OF_100 = 75  # links need 100 * intersection >= 75 * union
 TOKENS = 64  # minwise tokens of an entry
 TREES = 6
 PICKS = 2  # tokens picked by a node
-NODE_ENTRIES = 512
+NODE_ENTRIES = 4096
 REPRESENTATIVES = 8
 ALIKE = 32  # equal tokens at which entries of a small node may be linked: half of them, 4.6 deviations below the threshold
 NEAR = 22  # the same for an entry and a representative
@@ -177,10 +177,10 @@ def _looking_alike(entries: DataFrame, step: Callable[[DataFrame, str], DataFram
             own = children.join(nodes.select("node"), "node").groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
             return own.join(entries, "doc_id").select(F.explode("nodes").alias("node"), "doc_id", "tokens")
 
-        groups = max(1, (sizes.filter(few).agg(F.sum("n")).first()[0] or 0) // GROUP_ROWS)
-        links.append(step(with_tokens(sizes.filter(few)).groupBy(F.pmod(F.xxhash64("node"), F.lit(groups)))
-                          .applyInPandas(alike_in_nodes, LINKS), "alike"))
-        if sizes.filter(~few).isEmpty():
+        compact, crowded = sizes.agg(F.sum(F.when(few, F.col("n"))), F.count_if(~few)).first()
+        groups = max(1, (compact or 0) // GROUP_ROWS)
+        links.append(with_tokens(sizes.filter(few)).groupBy(F.pmod(F.xxhash64("node"), F.lit(groups))).applyInPandas(alike_in_nodes, LINKS))
+        if not crowded:
             return reduce(DataFrame.unionAll, links)
         large = step(with_tokens(sizes.filter(~few)), "large-nodes")
         first = Window.partitionBy("node").orderBy("doc_id")
