@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,23 @@ def _key(data_dir: str, what: str) -> tuple:
     return (what, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
 
 
-def _state(spark: SparkSession, data_dir: str, table: str) -> str:
+def table_state(spark: SparkSession, data_dir: str, table: str) -> str:
     return input_state(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def _published(spark: SparkSession, data_dir: str, table: str, raw: str) -> DataFrame | None:
+    """The stored version of a clean table, if it was made from the present input and the store works."""
+    try:
+        st = store(spark)
+        now = st.current(table)
+        if now is None or not now["rows"] or now["made_from"] != table_state(spark, data_dir, raw):
+            return None
+        return spark.read.parquet(now["path"])
+    except Exception as e:  # whatever is wrong with the store, the raw tables still serve
+        logging.getLogger(__name__).warning("the stored %s can't be read: %s", table, e)
+        return None
+
+
 def validated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """deal_stats with typed cells, reason codes and validity (materialised once per session)."""
     return materialize(spark, _key(data_dir, "validated_transactions"),
@@ -37,7 +51,12 @@ def validated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean transactions derived from the raw statistics (materialised once per session)."""
+    """Clean transactions: the stored table if a load made it from this input, else cleaned once a session."""
+    published = _published(spark, data_dir, "clean_transactions", "deal_stats")
+    return _transactions_from_raw(spark, data_dir) if published is None else published
+
+
+def _transactions_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, _key(data_dir, "clean_transactions"),
                        lambda: TX.clean_transactions(validated_transactions(spark, data_dir)))
 
@@ -49,7 +68,12 @@ def validated_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean projects derived from the raw register (materialised once per session)."""
+    """Clean projects: the stored table if a load made it from this register, else cleaned once a session."""
+    published = _published(spark, data_dir, "clean_projects", "project_rows")
+    return _projects_from_raw(spark, data_dir) if published is None else published
+
+
+def _projects_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, _key(data_dir, "clean_projects"),
                        lambda: P.clean_projects(validated_register(spark, data_dir)))
 
@@ -60,8 +84,8 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, deduplicate and clean deal_stats; store the clean table, quarantine and report."""
     st = store(spark)
     validated = validated_transactions(spark, data_dir)
-    st.publish("clean_transactions", clean_transactions(spark, data_dir),
-               made_from=_state(spark, data_dir, "deal_stats"))
+    st.publish("clean_transactions", TX.clean_transactions(validated),
+               made_from=table_state(spark, data_dir, "deal_stats"))
     st.publish("quarantine_transactions", TX.transaction_quarantine(validated))
     st.publish("report_transactions", validation_report(validated, "transactions", ["source_row"]))
     return st.read("clean_transactions")
@@ -71,8 +95,8 @@ def load_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform, validate, deduplicate and enrich project_rows; store clean table, quarantine and report."""
     st = store(spark)
     validated = validated_register(spark, data_dir)
-    st.publish("clean_projects", clean_projects(spark, data_dir),
-               made_from=_state(spark, data_dir, "project_rows"))
+    st.publish("clean_projects", P.clean_projects(validated),
+               made_from=table_state(spark, data_dir, "project_rows"))
     st.publish("quarantine_projects", P.project_quarantine(validated))
     report = validation_report(validated, "projects", ["source_file", "source_row"])
     st.publish("report_projects", report)
@@ -90,18 +114,11 @@ def served_tables(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, D
     Both come from the store ('database') when it has both, made from this input and with rows. Otherwise, also when
     the store fails, both are cleaned from the raw tables ('local files').
     """
-    try:
-        st, found = store(spark), []
-        for table, raw in (("clean_transactions", "deal_stats"), ("clean_projects", "project_rows")):
-            now = st.current(table)
-            if now is None or now.asDict().get("made_from") != _state(spark, data_dir, raw) or st.read(table).isEmpty():
-                break
-            found.append(st.read(table))
-        if len(found) == 2:
-            return "database", found[0], found[1]
-    except Exception:  # whatever is wrong with the store, the raw tables still serve
-        pass
-    return "local files", clean_transactions(spark, data_dir), clean_projects(spark, data_dir)
+    transactions = _published(spark, data_dir, "clean_transactions", "deal_stats")
+    projects = _published(spark, data_dir, "clean_projects", "project_rows")
+    if transactions is not None and projects is not None:
+        return "database", transactions, projects
+    return "local files", _transactions_from_raw(spark, data_dir), _projects_from_raw(spark, data_dir)
 
 
 def serve_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:

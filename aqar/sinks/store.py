@@ -14,10 +14,11 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 def content_sums(df: DataFrame) -> list[Column]:
     """Aggregates for an order-independent content hash: row count and a wide sum of row hashes.
 
@@ -54,38 +55,29 @@ class TableStore:
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- commit log -------------------------------------------------------------------------
-    def _records(self, table: str | None = None) -> list[dict]:
+    def _markers(self, table: str) -> list:
+        """Paths of the table's commit markers, latest first: their names hold the commit time."""
         log = self._Path(self.log_path)
         if not self._fs.exists(log):
             return []
-        out = []
-        for status in self._fs.listStatus(log):
-            name = status.getPath().getName()
-            if not name.endswith(".json") or name.startswith("."):
-                continue
-            if table is not None and not name.startswith(_safe(table) + "~"):
-                continue
-            stream = self._fs.open(status.getPath())
-            try:
-                data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-            finally:
-                stream.close()
-            rec = json.loads(data.decode("utf-8"))
-            if table is None or rec["table"] == table:
-                out.append(rec)
-        return out
+        names = {s.getPath().getName(): s.getPath() for s in self._fs.listStatus(log)}
+        own = [n for n in names if n.startswith(_safe(table) + "~") and n.endswith(".json")]
+        return [names[n] for n in sorted(own, reverse=True)]
+
+    def _record(self, marker) -> dict:
+        stream = self._fs.open(marker)
+        try:
+            return json.loads(bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8"))
+        finally:
+            stream.close()
 
     def records(self, table: str) -> list[dict]:
         """All commit records of a table, oldest first."""
-        return sorted(self._records(table), key=lambda r: (r["committed_at"], r["version"]))
+        return [r for r in map(self._record, reversed(self._markers(table))) if r["table"] == table]
 
     def current(self, table: str):
-        """The latest commit record of a table (as a Row), or None."""
-        recs = self.records(table)
-        if not recs:
-            return None
-        from pyspark.sql import Row
-        return Row(**recs[-1])
+        """The latest commit record of a table (as a Row), or None. Reads one marker, however many there are."""
+        return next((Row(**r) for r in map(self._record, self._markers(table)) if r["table"] == table), None)
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
@@ -153,7 +145,7 @@ class TableStore:
 
 
 def _now() -> str:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(timespec="microseconds")
 
 
 def _safe(name: str) -> str:
