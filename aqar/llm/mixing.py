@@ -1,16 +1,20 @@
 """Mixing domains to target weights with soft membership.
 
 A classifier fitted on a labelled table gives each document a probability for each
-domain; a text in two languages counts for both. Each domain gets a rate, and a
-document the mean of its domains' rates by their probabilities: of all rates that
-meet the targets, these are nearest to 1 by least squares. They follow from the words
-that each pair of domains shares, one small matrix summed over all documents.
+domain; a text in two languages counts for both. Every document has a rate, how often
+it is taken. The rates start at 1 and follow the gradient of the squared misfit between
+the domains' expected tokens and their targets, held within limits after each step.
+
+A step is one sum over all documents. The gradient of a document's rate depends only on
+its probabilities and on one number for each domain, so the rates never need storing:
+each pass works them out anew from the few numbers of the steps before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -22,17 +26,18 @@ from aqar.session import stored
 
 SAMPLE_DOCUMENTS = 4000  # labelled documents that the classifier is fitted on, at most
 PAIRS = 1024  # hashed pairs of neighbouring bytes
-SWEEPS = 10_000
+PASSES = 40  # over the documents at most; without limits in the way, one step meets the targets
+LEAST_GAIN = 0.0001  # of the squared misfit; the fit ends with a step that gains less
 MOST = 4.0  # times that a document is taken
 
 
-def pair_profiles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Square roots of the shares of neighbouring byte pairs, and the number of words, of each text."""
+def pair_profiles(chunk: Chunk) -> np.ndarray:
+    """Square roots of the shares of neighbouring byte pairs of each text."""
     data = LOWER[chunk.data].astype(np.int64)
     text = np.repeat(np.arange(len(chunk.start)), chunk.end - chunk.start + 1)[1:]
     pair = (data[:-1] * 31 + data[1:]) % PAIRS
     counts = np.bincount(text * PAIRS + pair, minlength=len(chunk.start) * PAIRS).reshape(-1, PAIRS)
-    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)), np.diff(chunk.words()[2])
+    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
 
 
 @dataclass
@@ -57,11 +62,17 @@ def fit_domains(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, among: Data
     ids = known.select("doc_id")
     ids = ids if among is None else ids.join(among, "doc_id", "left_semi")
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
-    rows = known.select("doc_id", "text", "domain").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
+
+    @F.pandas_udf("array<float>")
+    def profile(text: pd.Series) -> pd.Series:  # here, so that no whole text leaves the executors
+        return pd.Series([row for _, _, c in chunks(text) for row in pair_profiles(c).astype(np.float32)], dtype="object")
+
+    rows = (known.select("doc_id", "text", "domain").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", "domain", profile("text").alias("x")).orderBy("doc_id", "domain", "x").toPandas())
     domains = sorted(rows["domain"].unique())
     if not domains:
         return DomainModel([], np.zeros((PAIRS + 1, 0)))
-    x = np.vstack([pair_profiles(c)[0] for _, _, c in chunks(rows["text"])])
+    x = np.vstack(rows["x"]).astype(float)
     x = np.hstack([x, np.ones((len(x), 1))])
     y = (rows["domain"].to_numpy()[:, None] == np.array(domains)).astype(float)
     w = np.zeros((x.shape[1], len(domains)))
@@ -72,37 +83,58 @@ def fit_domains(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, among: Data
     return DomainModel(domains, w)
 
 
-def domain_rates(shared: np.ndarray, target: np.ndarray, least: float, most: float) -> np.ndarray:
-    """Rates between ``least`` and ``most`` at which the domains get their ``target`` words.
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+
+
+def rate_after(steps: list[np.ndarray], least: float, most: float) -> Column:
+    """The rate of a document with the probabilities ``p`` after these steps, each a pull for every domain."""
+    pulls = F.array(*[F.array(*map(F.lit, map(float, u))) for u in steps]).cast("array<array<double>>")
+    return F.aggregate(pulls, F.lit(1.0), lambda r, u: F.greatest(F.least(r + _dot(F.col("p"), u), F.lit(float(most))), F.lit(float(least))))
 
-    ``shared`` has the sum of words times both probabilities for each pair of domains. A domain misses its target only
-    with its rate at a limit. Domains without words, or with NaN as target, have rate 1.
+
+def fit_rates(known: DataFrame, shared: np.ndarray, target: np.ndarray, least: float, most: float) -> tuple[list[np.ndarray], np.ndarray]:
+    """Steps of projected gradient towards ``target`` tokens for each domain, and the tokens that they reach.
+
+    ``known`` has n_tokens and p. ``shared``, the tokens times both probabilities for each pair of domains, scales the
+    misfit so that a step of length 1 never overshoots.
     """
-    rate = np.ones(len(target))
-    free = np.flatnonzero((shared.diagonal() > 0) & ~np.isnan(target))
-    for _ in range(SWEEPS):
-        before = rate.copy()
-        for d in free:
-            rate[d] = np.clip(rate[d] + (target[d] - shared[d] @ rate) / shared[d, d], least, most)
-        if np.abs(rate - before).max(initial=0) < 1e-9:
+    k, steps = len(target), []
+    scale = np.linalg.pinv(shared, rcond=1e-6, hermitian=True)
+    reached = shared.sum(1)
+    misfit = (target - reached) @ scale @ (target - reached)
+    enough = 1e-12 * max(reached.sum(), 1.0)  # a millionth of the tokens
+    while misfit > enough and len(steps) < PASSES:
+        steps.append(scale @ (target - reached))
+        taken = F.col("n_tokens") * rate_after(steps, least, most)
+        sums = known.select("p", taken.alias("taken")).agg(*[F.sum(F.col("taken") * F.col("p")[d]) for d in range(k)]).first()
+        now = np.array([x or 0.0 for x in sums])
+        after = (target - now) @ scale @ (target - now)
+        if after >= misfit:
+            steps.pop()
             break
-    return np.round(rate, 6)
+        reached, misfit, before = now, after, misfit
+        if after > (1 - LEAST_GAIN) * before:
+            break
+    return steps, reached
 
 
-def _rated(docs: DataFrame, columns: list[str], model: DomainModel, weights: dict[str, float], least: float,
-           most: float) -> DataFrame:
+def _rated(docs: DataFrame, columns: list[str], model: DomainModel, weights: dict[str, float], tokenizer_file: str,
+           least: float, most: float) -> DataFrame:
     """For each row of ``docs``: ``row`` with these columns, and the other columns of ``document_rates``."""
     spark, k = docs.sparkSession, len(model.domains)
-    shipped = spark.sparkContext.broadcast(model)
+    shipped = spark.sparkContext.broadcast((model, Path(tokenizer_file).read_text(encoding="utf-8")))
 
-    @F.pandas_udf("n_words long, p array<double>")
+    @F.pandas_udf("n_tokens long, p array<double>")
     def profile(text: pd.Series) -> pd.DataFrame:
-        words, p = [], []
+        from aqar.llm.encoding import encoder_of
+        domains, layout = shipped.value
+        encoder, p = encoder_of(layout), []
         for _, _, chunk in chunks(text):
-            x, n = pair_profiles(chunk)
-            words += n.tolist()
-            p += list(shipped.value.probabilities(x)) if k else [np.zeros(0)] * len(x)
-        return pd.DataFrame({"n_words": pd.Series(words, dtype="int64"), "p": pd.Series(p, dtype="object")})
+            x = pair_profiles(chunk)
+            p += list(domains.probabilities(x)) if k else [np.zeros(0)] * len(x)
+        tokens = [len(encoder.ids(t)) // 4 for t in text]
+        return pd.DataFrame({"n_tokens": pd.Series(tokens, dtype="int64"), "p": pd.Series(p, dtype="object")})
 
     known = stored(docs.select(F.struct(*columns).alias("row"), profile("text").alias("of")), "domains").select("row", "of.*")
 
@@ -111,56 +143,55 @@ def _rated(docs: DataFrame, columns: list[str], model: DomainModel, weights: dic
         for b in batches:
             if len(b):
                 p = np.stack(b["p"])
-                total += (p * b["n_words"].to_numpy()[:, None]).T @ p
+                total += (p * b["n_tokens"].to_numpy()[:, None]).T @ p
         i, j = np.indices((k, k))
-        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "words": total.ravel()})
+        yield pd.DataFrame({"i": i.ravel(), "j": j.ravel(), "tokens": total.ravel()})
 
     shared = np.zeros((k, k))
-    sums = known.filter("n_words > 0").select("n_words", "p").mapInPandas(add, "i int, j int, words double")
-    for i, j, words in sums.groupBy("i", "j").agg(F.sum("words")).collect():
-        shared[i, j] = words
+    sums = known.filter("n_tokens > 0").select("n_tokens", "p").mapInPandas(add, "i int, j int, tokens double")
+    for i, j, tokens in sums.groupBy("i", "j").agg(F.sum("tokens")).collect():
+        shared[i, j] = tokens
     there = shared.sum(1)
     share = np.array([max(weights.get(d, 0.0), 0.0) for d in model.domains])
     listed = np.array([d in weights for d in model.domains], bool) & (share.sum() > 0)
     share = share / (share.sum() or 1)
     wanted = share > 0
     total = max(there[listed].sum(), least * (there[wanted] / share[wanted]).max(initial=0))
-    rates = domain_rates(shared, np.where(listed, share * total, np.nan), least, most)
-    reached = shared @ rates
+    steps, reached = fit_rates(known, shared, np.where(listed, share * total, there), least, most) if k else ([], there)
     reached = reached / (reached[listed].sum() or 1)
 
     def of_domain(values: list, kind: str) -> Column:
-        """The value of the likeliest domain; NULL for a text without words."""
+        """The value of the likeliest domain; NULL for a text without tokens."""
         value = F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.array_position("p", F.array_max("p")).cast("int") - 1)
-        return F.when(F.col("n_words") > 0, value)
+        return F.when(F.col("n_tokens") > 0, value)
 
     def if_listed(values: np.ndarray) -> list:
         return [float(np.round(x, 6)) if there_is else None for x, there_is in zip(values, listed)]
 
-    parts = F.zip_with("p", F.array(*map(F.lit, rates.tolist())).cast("array<double>"), lambda p, r: p * r)
-    rate = F.round(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), 6)
+    rate = F.round(rate_after(steps, least, most), 6)
     chance = F.pmod(F.xxhash64("row.doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    return (known.withColumn("rate", F.when((F.col("n_words") > 0) & F.lit(k > 0), rate).otherwise(1.0))
-            .select("row", "n_words", of_domain(model.domains, "string").alias("domain"), "rate",
+    return (known.withColumn("rate", F.when((F.col("n_tokens") > 0) & F.lit(k > 0), rate).otherwise(1.0))
+            .select("row", "n_tokens", of_domain(model.domains, "string").alias("domain"), "rate",
                     (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int").alias("copies"),
                     of_domain(if_listed(share), "double").alias("wanted_share"),
                     of_domain(if_listed(reached), "double").alias("reached_share")))
 
 
-def document_rates(docs: DataFrame, model: DomainModel, weights: dict[str, float], least: float = 0.0,
+def document_rates(docs: DataFrame, model: DomainModel, weights: dict[str, float], tokenizer_file: str, least: float = 0.0,
                    most: float = MOST) -> DataFrame:
-    """For each row of ``docs``: doc_id, n_words, domain (the likeliest), rate, copies, wanted_share and reached_share.
-
-    ``weights`` are the target shares of the domains they list; others keep rate 1. Rates lie between ``least`` and
-    ``most``. The listed domains keep their total of words, or get a larger one where ``least`` needs it. ``copies`` is
-    the rate rounded up or down by a hash of doc_id, so that it has the rate as its mean. A text without words, or
-    NULL, has rate 1 and NULL domain. The last two columns are the domain's target and expected shares of the listed
-    domains' words: they differ where a limit of the rates puts the target out of reach.
+    """For each row of ``docs``: doc_id, n_tokens, domain (the likeliest), rate, copies, wanted_share and reached_share.
+
+    ``weights`` are the target shares of tokens of the domains they list; others keep their tokens. Rates lie between
+    ``least`` and ``most``. The listed domains keep their total of tokens, or get a larger one where ``least`` needs it.
+    ``copies`` is the rate rounded up or down by a hash of doc_id, so that it has the rate as its mean. A text without
+    tokens, or NULL, has rate 1 and NULL domain; rows with equal or missing ids each get their own row. The last two
+    columns are the domain's target and expected shares of the listed domains' tokens: they differ where the limits of the
+    rates put the target out of reach.
     """
-    return _rated(docs, ["doc_id"], model, weights, least, most).select("row.doc_id", "*").drop("row")
+    return _rated(docs, ["doc_id"], model, weights, tokenizer_file, least, most).select("row.doc_id", "*").drop("row")
 
 
-def mix_documents(docs: DataFrame, model: DomainModel, weights: dict[str, float]) -> DataFrame:
+def mix_documents(docs: DataFrame, model: DomainModel, weights: dict[str, float], tokenizer_file: str) -> DataFrame:
     """Each row of ``docs`` once, and again as often as its domains need to reach their target shares."""
-    rated = _rated(docs, docs.columns, model, weights, least=1.0, most=MOST)
+    rated = _rated(docs, docs.columns, model, weights, tokenizer_file, least=1.0, most=MOST)
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

@@ -17,7 +17,7 @@ NEIGHBOURS = 20
 QUERY_STEP = 20
 LEAST_QUALITY = 0.3
 TEXT_END = 2
-LANGUAGE_WEIGHTS = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}  # shares of words to train on
+LANGUAGE_WEIGHTS = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}  # shares of tokens to train on
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +103,9 @@ def language_model(spark: SparkSession, data_dir: str) -> mixing.DomainModel:
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to take each document so that the languages reach their target shares of words."""
-    return mixing.document_rates(_documents(spark, data_dir), language_model(spark, data_dir), LANGUAGE_WEIGHTS)
+    """How often to take each document so that the languages reach their target shares of tokens."""
+    return mixing.document_rates(_documents(spark, data_dir), language_model(spark, data_dir), LANGUAGE_WEIGHTS,
+                                 tokenizer_path("word_bpe_49k.json"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, some repeated so that the languages reach their target shares of words."""
-    return mixing.mix_documents(docs, queries.language_model(spark, data_dir), queries.LANGUAGE_WEIGHTS)
+    """All documents, some repeated so that the languages reach their target shares of tokens."""
+    return mixing.mix_documents(docs, queries.language_model(spark, data_dir), queries.LANGUAGE_WEIGHTS,
+                                queries.tokenizer_path("word_bpe_49k.json"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -71,53 +71,69 @@ def test_packing_keeps_every_id_once(docs, no_docs, texts, folder):
     assert packing.pack(no_docs, path, end_id=2).count() == 0
 
 
-def test_rates_meet_the_targets(spark, docs, no_docs):
+def test_rates_meet_the_targets(spark, docs, no_docs, folder):
+    path = folder + "/word_bpe_49k.json"
     words = {"a": "alpha beta gamma delta", "b": "uno dos tres quatro"}
     rows = [(i, " ".join([words["a" if i % 4 else "b"]] * 5), "a" if i % 4 else "b") for i in range(400)]
     made_up = spark.createDataFrame(rows + [(1000, None, "a"), (1001, "", None)], "doc_id long, text string, domain string")
     model = mixing.fit_domains(made_up)
-    got = mixing.document_rates(made_up, model, {"a": 0.5, "b": 0.5}).toPandas()
-    share = (got["rate"] * got["n_words"]).groupby(got["domain"]).sum()
+    got = mixing.document_rates(made_up, model, {"a": 0.5, "b": 0.5}, path).toPandas()
+    share = (got["rate"] * got["n_tokens"]).groupby(got["domain"]).sum()
     assert abs(share["b"] / share.sum() - 0.5) < 0.05 and got["rate"].min() >= 0
     assert got.set_index("doc_id").loc[1000, "rate"] == 1
-    assert mixing.mix_documents(docs, model, {"a": 1.0}).columns == docs.columns
-    assert mixing.document_rates(no_docs, model, {"a": 1.0}).count() == 0
-    assert mixing.document_rates(docs, mixing.fit_domains(made_up.limit(0)), {}).count() == docs.count()
+    assert mixing.mix_documents(docs, model, {"a": 1.0}, path).columns == docs.columns
+    assert mixing.document_rates(no_docs, model, {"a": 1.0}, path).count() == 0
+    assert mixing.document_rates(docs, mixing.fit_domains(made_up.limit(0)), {}, path).count() == docs.count()
 
 
-def test_scarce_domains_reach_their_targets_or_the_result_says_so(spark):
+def test_scarce_domains_reach_their_targets_or_the_result_says_so(spark, folder):
     words = {"a": "alpha beta gamma delta", "b": "uno dos tres quatro", "c": "wyk zyx hyj kyw"}
     rows = [(i, " ".join([words[d]] * 5), d) for i in range(1000) for d in ["c" if i % 100 == 0 else "b" if i % 20 == 1 else "a"]]
     made_up = spark.createDataFrame(rows, "doc_id long, text string, domain string")
     model = mixing.fit_domains(made_up)
-    for target, reached in ((0.03, 0.03), (0.1, 0.04)):  # at most 4 times 1 %
+    for target in (0.03, 0.2):  # the second is beyond 4 times the tokens that there are
         weights = {"a": 0.85 - target, "b": 0.15, "c": target}
-        got = mixing.document_rates(made_up, model, weights).toPandas()
-        share = (got["rate"] * got["n_words"]).groupby(got["doc_id"].map({i: d for i, _, d in rows})).sum()
+        got = mixing.document_rates(made_up, model, weights, folder + "/word_bpe_49k.json").toPandas()
+        own = got["doc_id"].map({i: d for i, _, d in rows})
+        share = (got["rate"] * got["n_tokens"]).groupby(own).sum()
         share /= share.sum()
         told = got.groupby("domain")[["wanted_share", "reached_share"]].first()
-        assert abs(share["c"] - reached) < 0.005 and abs(share["b"] - 0.15) < 0.015 and got["rate"].max() <= 4
+        if target == 0.03:
+            assert np.allclose(share[list("abc")], [0.82, 0.15, 0.03], atol=0.005)
+        else:
+            assert share["c"] < 0.15 and got["rate"][own == "c"].min() > 3.9
+        assert got["rate"].max() <= 4
         assert np.allclose(told["wanted_share"], [weights[d] for d in told.index])
         assert np.allclose(told["reached_share"], share[told.index], atol=0.005)
 
 
-def test_domain_rates_are_exact_where_no_limit_holds():
-    shared = np.array([[80.0, 5, 1], [5, 8, 0], [1, 0, 1]])
-    rate = mixing.domain_rates(shared, np.array([60.0, 25, 3]), 0, 4)
-    assert np.allclose(shared @ rate, [60, 25, 3], atol=1e-3)
-    rate = mixing.domain_rates(shared, np.array([60.0, 25, 30]), 0, 4)
-    assert rate[2] == 4 and np.allclose((shared @ rate)[:2], [60, 25], atol=1e-3)
+@pytest.mark.parametrize("target, least, most", [([0.5, 0.3, 0.2], 0, 4), ([0.75, 0.05, 0.2], 0.5, 2), ([0.1, 0.1, 0.8], 0, 1.5)])
+def test_rates_equal_a_bounded_least_squares_solution(spark, target, least, most):
+    rng = np.random.default_rng(5)
+    p, n = rng.dirichlet([0.4, 0.4, 0.4], 60), rng.integers(0, 500, 60)
+    known = spark.createDataFrame([(int(a), b.tolist()) for a, b in zip(n, p)], "n_tokens long, p array<double>")
+    shared, target = (p * n[:, None]).T @ p, np.array(target) * n.sum()
+    steps, reached = mixing.fit_rates(known, shared, target, least, most)
+    rate = np.array([r[0] for r in known.select(mixing.rate_after(steps, least, most)).collect()])
+    assert rate.min() >= least and rate.max() <= most and np.allclose((rate * n) @ p, reached)
+    exact, scale = np.ones(60), np.linalg.inv(shared)  # every step that plain Python can take
+    for _ in range(20_000):
+        exact = np.clip(exact + p @ scale @ (target - (exact * n) @ p), least, most)
+    assert np.abs(reached - (exact * n) @ p).max() < 0.005 * n.sum()
 
 
-def test_mixing_repeats_scarce_domains_and_keeps_every_document(spark):
+def test_mixing_repeats_scarce_domains_and_keeps_every_document(spark, folder):
     words = {"a": "alpha beta gamma delta", "b": "uno dos tres quatro", "c": "wyk zyx hyj kyw"}
     rows = [(i, " ".join([words[d]] * 5), d) for i in range(400) for d in ["b" if i % 4 == 0 else "c" if i % 4 == 1 else "a"]]
     made_up = spark.createDataFrame(rows, "doc_id long, text string, domain string")
     model = mixing.fit_domains(made_up)
-    times = mixing.mix_documents(made_up, model, {"a": 0.5, "b": 0.5}).groupBy("doc_id", "domain").count().toPandas()
+    path = folder + "/word_bpe_49k.json"
+    times = mixing.mix_documents(made_up, model, {"a": 0.5, "b": 0.5}, path).groupBy("doc_id", "domain").count().toPandas()
     assert len(times) == 400
     total = times.groupby("domain")["count"].sum()
-    assert total["a"] == 200 and 170 < total["b"] < 230 and total["c"] == 100
+    tokens = {d: len(Tokenizer.from_file(path).encode(w, add_special_tokens=False).ids) for d, w in words.items()}
+    assert total["a"] == 200 and total["c"] == 100
+    assert total["b"] * tokens["b"] == pytest.approx(total["a"] * tokens["a"], rel=0.15)
 
 
 def test_quality_on_held_out_documents(spark, data_root, docs, no_docs):
