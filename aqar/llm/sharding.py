@@ -8,10 +8,12 @@ from the mean by one row's size at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aqar.functions.ranking import number_rows
+from aqar.session import stored
+
+PLACE_BITS = 33  # monotonically_increasing_id has the partition above them
 
 
 def balanced_shards(rows: DataFrame, size: str, order: list[str], shards: int = 16) -> DataFrame:
@@ -21,7 +23,17 @@ def balanced_shards(rows: DataFrame, size: str, order: list[str], shards: int =
     follow one another in no fixed order, each with its own slot; NULL keys come first. No rows give no rows.
     """
     sized = rows.withColumn("_size", F.greatest(F.coalesce(F.col(size).cast("long"), F.lit(1)), F.lit(1)))
-    placed = number_rows(sized, order, rank="_rank", totals={"_upto": "_size"})
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Written once: a range partitioning that is worked out again may draw other limits.
+    ranged = stored(sized.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                    .withColumn("_at", F.monotonically_increasing_id()), "ranged").withColumn("_part", F.shiftright("_at", PLACE_BITS))
+    before, upto = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("_part").orderBy("_at")
+    sums = ranged.groupBy("_part").agg(F.count("_at").alias("_n"), F.sum("_size").alias("_bytes")).select(
+        "_part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_n", "_bytes")])
+    placed = (ranged.withColumns({"_place": F.row_number().over(upto), "_sum": F.sum("_size").over(upto)})
+              .join(F.broadcast(sums), "_part")  # one row per partition
+              .withColumns({"_rank": F.col("_n") + F.col("_place"), "_upto": F.col("_bytes") + F.col("_sum")})
+              .drop("_at", "_part", "_n", "_bytes", "_place", "_sum"))
     total = placed.agg(F.max("_upto")).first()[0] or 1
     # The shard in which the middle of the row's bytes falls, in whole numbers: (2 upto - size) * shards / (2 total).
     middle = 2 * F.col("_upto") - F.col("_size")

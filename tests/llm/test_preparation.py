@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aqar.llm import mixing, packing, quality, queries, sharding, token_counts, vector_search
+from aqar.llm.texthash import Chunk
 
 
 @pytest.fixture(scope="session")
@@ -25,13 +26,20 @@ def test_token_counts_and_their_cache(spark, docs, no_docs, with_null_id, texts,
     assert token_counts.count_tokens(no_docs, path, cache).count() == 0
 
 
-def test_shards_are_contiguous_and_even(spark, docs, no_docs):
+def test_shards_are_contiguous_and_even(spark, docs, no_docs, texts):
     rows = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab"), (F.col("id") % 90).cast("int")).alias("text"))
     got = sharding.shard_documents(rows).orderBy("doc_id").toPandas()
     size = got.groupby("shard")["size"].sum()
     assert len(size) == 16 and size.max() - size.min() <= 2 * got["size"].max() and got["shard"].is_monotonic_increasing
     assert all(g["slot"].tolist() == list(range(len(g))) for _, g in got.groupby("shard"))
     assert sharding.shard_documents(docs.unionAll(docs)).count() == 2 * docs.count()
+    upto, rows = 0, [(i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in texts]
+    total, want, slots = sum(n for _, n, _ in rows), [], {}
+    for i, n, crc in rows:
+        shard = (2 * upto + n) * 4 // (2 * total)
+        want.append((i, n, crc, shard, slots.get(shard, 0)))
+        slots[shard], upto = slots.get(shard, 0) + 1, upto + n
+    assert sorted(map(tuple, sharding.shard_documents(docs, 4).select("doc_id", "size", "text_crc32", "shard", "slot").collect())) == want
     assert sharding.shard_documents(no_docs).count() == 0
 
 
@@ -145,7 +153,30 @@ def test_quality_on_held_out_documents(spark, data_root, docs, no_docs):
     scores = quality.score_documents(docs, model).toPandas()
     assert len(scores) == docs.count() and scores["score"].between(0, 1).all()
     assert quality.score_documents(no_docs, model).count() == 0
-    assert quality.drop_bad_documents(docs, quality.fit([], np.zeros(0))).columns == docs.columns
+    untrained = quality.fit_on_table(no_docs, labels)
+    assert quality.drop_bad_documents(docs, untrained).columns == docs.columns
+    assert {r["score"] for r in quality.score_documents(docs, untrained).collect()} == {0.5}
+
+
+def test_quality_doesn_t_hang_on_single_signs(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(tables + "/labels.parquet").filter("quality is not null").filter(queries.held_out())
+    plain = spark.read.parquet(tables + "/documents.parquet").withColumn("text", F.regexp_replace("text", "[!|]", ""))
+    got = quality.score_documents(plain, queries.quality_model(spark, tables)).join(labels, "doc_id").toPandas()
+    right = (got["score"] >= queries.LEAST_QUALITY) == (got["quality"] == 1)
+    assert right[got["quality"] == 1].mean() > 0.95 and right[got["quality"] == 0].mean() > 0.5
+
+
+def test_line_features_equal_a_plain_count():
+    text = "good good day\n\n  two words\nx"
+    tables = np.random.default_rng(1).normal(size=(quality.TABLES, quality.BUCKETS))
+    chunk = Chunk([b"", text.encode(), b"day"])
+    x, length, lines = quality.line_features(chunk, tables)
+    assert lines.tolist() == [0, 3, 1] and length.tolist() == [13, 9, 1, 3]
+    word = {w: quality.line_features(Chunk([w.encode()]), tables)[0][0] for w in ("good", "day", "two", "words", "x")}
+    assert np.isclose(x[0, 1], (2 * word["good"][1] + word["day"][1]) / 3, atol=1e-5) and np.isclose(x[3], word["day"]).all()
+    assert np.isclose(x[1, 1], (word["two"][1] + word["words"][1]) / 2, atol=1e-5)
+    assert np.isclose(x[0, 3], np.tanh(5 / 3)) and x[1, 3] == 0 and x[2, 0] == 0
 
 
 def test_marginals_equal_an_enumeration_of_all_labellings():

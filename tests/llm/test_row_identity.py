@@ -2,8 +2,8 @@
 
 import os
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aqar.llm import byte_dedup, near_dedup, packing, passage_dedup, quality, sharding, token_counts, vector_search
 
@@ -18,7 +18,7 @@ def rows(spark):
 def test_large_ids_beside_a_missing_one(spark, rows):
     layout = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
     for got in (near_dedup.near_groups(rows), packing.pack(rows, layout, 2), byte_dedup.drop_repeated_bytes(rows),
-                passage_dedup.drop_repeated_passages(rows), quality.score_documents(rows, quality.fit([], np.zeros(0)))):
+                passage_dedup.drop_repeated_passages(rows), quality.score_documents(rows, quality.fit_on_table(rows.limit(0), rows.select("doc_id", F.lit(1).alias("quality"))))):
         assert {r["doc_id"] for r in got.collect()} == {BIG + 1, None, BIG + 3}
 
 
