@@ -68,7 +68,8 @@ def fit_domains(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, among: Data
         return pd.Series([row for _, _, c in chunks(text) for row in pair_profiles(c).astype(np.float32)], dtype="object")
 
     rows = (known.select("doc_id", "text", "domain").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "domain", profile("text").alias("x")).orderBy("doc_id", "domain", "x").toPandas())
+            .select("doc_id", "domain", F.xxhash64("text").alias("name"), profile("text").alias("x")).toPandas()
+            .sort_values(["doc_id", "domain", "name"]))  # sorted here, as Spark's sort would work out the profiles twice
     domains = sorted(rows["domain"].unique())
     if not domains:
         return DomainModel([], np.zeros((PAIRS + 1, 0)))

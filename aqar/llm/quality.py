@@ -239,12 +239,13 @@ def fit_on_table(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUME
                     yield pd.DataFrame({"row": part["row"].iloc[i:j].to_numpy(), "quality": part["quality"].iloc[i:j].to_numpy(),
                                         "x": [v.ravel() for v in np.split(x, cut)], "length": np.split(length, cut)})
 
-    lines = rows.mapInPandas(features, "row long, quality int, x array<float>, length array<double>").orderBy("row", "length").toPandas()
+    lines = rows.mapInPandas(features, "row long, quality int, x array<float>, length array<double>").toPandas()
+    lines = lines.assign(n=lines["length"].map(len)).sort_values(["row", "n"], kind="stable")  # Spark's sort would work out the features twice
     tables = log_odds(total[:, 1].sum(0), total[:, 0].sum(0))
     if not len(lines):
         return fit(np.zeros((0, WIDTH)), np.zeros(0), np.zeros(0, int), np.zeros(0), tables)
     return fit(np.concatenate(lines["x"].tolist()).reshape(-1, WIDTH), np.concatenate(lines["length"].tolist()),
-               lines["length"].map(len).to_numpy(), lines["quality"].to_numpy(float), tables)
+               lines["n"].to_numpy(), lines["quality"].to_numpy(float), tables)
 
 
 def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
