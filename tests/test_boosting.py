@@ -63,6 +63,16 @@ def test_the_model_does_not_depend_on_shares_or_order(spark, monkeypatch):
     assert one.equals(three) and len(one) == 1 + 5 * 17
 
 
+def test_sums_over_several_features_at_once_are_those_of_each():
+    rng = np.random.default_rng(4)
+    sizes = [120, 7, 128, 3, 90]
+    codes = np.stack([rng.integers(0, k, 9000) for k in sizes]).astype(np.uint8)
+    tables = boosting.tables_of(sizes)
+    assert sorted(f for t in tables for f in t) == [0, 1, 2, 3, 4] and len(tables) == 2
+    rows = boosting.OwnRows(codes, np.round(rng.normal(40, 20, 9000), 2), sizes)
+    assert np.array_equal(rows.start(), boosting.histogram(codes.T, rows.error, 128))
+
+
 def test_missing_values_and_empty_tables(spark):
     rows = spark.createDataFrame([(None, float("nan"), 1.0, 5.0), (1.0, 2.0, 3.0, None)], "a double, b double, c double, y double")
     nodes = fit(rows, ["a", "b", "c"], "y", Setting(3, 0.1, 4))
