@@ -2,7 +2,8 @@
 
 Areas are clustered with MLlib ``KMeans`` on six standardised profile columns;
 ten seeded starts run concurrently from driver threads and the lowest
-within-cluster sum of squares wins. Tiers rank clusters by the mean of a
+within-cluster sum of squares wins. Every step of every start is a job over all
+areas, so these lie in as few partitions as their number asks for. Tiers rank clusters by the mean of a
 rank-based area score; ranks come from counts per value and a distributed
 prefix sum rather than a single-task window.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from aqar.functions.ranking import average_rank
 
 SEGMENT_FEATURES = ("n_projects", "total_units", "avg_completion", "ready_rate", "n_developers", "delivery_rate")
+TASK_AREAS = 100_000  # clustered in one task
 SCORE_WEIGHTS = (("delivery_rate", 0.40), ("avg_completion", 0.35), ("ready_rate", 0.15), ("log_units", 0.10))
 
 
@@ -33,7 +35,7 @@ def segment_areas(summary: DataFrame, k: int = 4, starts: int = 10, seed: int =
         VectorAssembler(inputCols=["_f_" + c for c in SEGMENT_FEATURES], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_z", withMean=True, withStd=True),
     ]).fit(data)
-    z = prep.transform(data).persist()
+    z = prep.transform(data.coalesce(-(-data.count() // TASK_AREAS) or 1)).persist()
 
     def fit(i):
         km = KMeans(k=kk, seed=seed + i, featuresCol="_z", predictionCol="cluster", maxIter=300, tol=0.0)

@@ -61,3 +61,14 @@ def test_kmeans_segments_and_tiers(spark):
     assert all(len(v) == 1 for v in groups.values()) and len({next(iter(v)) for v in groups.values()}) == 3
     tiers = {r["area_name_en"]: r["tier_rank"] for r in investment_tiers(seg).collect()}
     assert tiers["area2"] == 1 and tiers["area0"] == 3
+
+
+def test_a_few_areas_are_clustered_in_one_task_however_they_lie(spark):
+    from aqar.ml.tiers import segment_areas
+    some = F.col("id").cast("double")
+    summary = spark.range(40).repartition(20).select(
+        F.concat(F.lit("area"), "id").alias("area_name_en"), F.col("id").alias("n_projects"), F.col("id").alias("total_units"),
+        some.alias("avg_completion"), some.alias("ready_rate"), F.col("id").alias("n_developers"), some.alias("delivery_rate"))
+    seg = segment_areas(summary, k=4, starts=2)
+    assert seg.rdd.getNumPartitions() == 1
+    assert seg.count() == 40 and seg.select("cluster").distinct().count() == 4
