@@ -54,10 +54,11 @@ def merge_current(current: DataFrame, new_rows: DataFrame) -> DataFrame:
 def finished_fetches(pages: DataFrame) -> DataFrame:
     """The pages of each fetch, up to its last one, in the batch in which it becomes whole and successful.
 
-    ``pages`` is a stream of the page log. A fetch has at most MAX_PAGES pages, which bounds its state.
+    ``pages`` is a stream of the page log. Pages after MAX_PAGES are never read, which bounds the state of a fetch.
     """
     names = pages.columns
-    parsed = API.with_records(pages, names).select(*names, "ok", "n_records")
+    parsed = (API.with_records(pages.filter(F.col("page_no").between(1, API.MAX_PAGES)), names)
+              .select(*names, "ok", "n_records"))
 
     def collect(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         known = pickle.loads(state.get[0]) if state.exists else {}
@@ -65,8 +66,7 @@ def finished_fetches(pages: DataFrame) -> DataFrame:
             return
         for b in batches:
             for row in b.itertuples(index=False):
-                if row.page_no >= 1:
-                    known.setdefault(row.page_no, tuple(row))
+                known.setdefault(row.page_no, tuple(row))
         at = {n: dict(zip([*names, "ok", "n_records"], row)) for n, row in known.items()}
         last = min((n for n, r in at.items() if r["ok"] and API.ends_fetch(n, r["n_records"], r["page_size"])), default=0)
         if last and all(n in at and at[n]["ok"] for n in range(1, last + 1)):

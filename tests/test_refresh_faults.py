@@ -33,6 +33,17 @@ def test_a_stream_reads_every_part_file_of_a_folder_and_a_single_file(spark):
         assert n == 100 if path == folder else least <= n < 100
 
 
+def test_a_backlog_of_small_files_is_one_batch_and_a_large_one_several(spark):
+    folder = tempfile.mkdtemp(prefix="backlog-")
+    spark.range(100).repartition(6).write.parquet(folder + "/pages")
+    for batch_bytes, want in ((1 << 20, [100]), (1, [n for n in spark.read.parquet(folder + "/pages").groupBy(F.input_file_name()).count().toPandas()["count"]])):
+        seen = []
+        q = (stream_files(spark, folder + "/pages", "id long", batch_bytes).writeStream.foreachBatch(lambda rows, _: seen.append(rows.count()))
+             .option("checkpointLocation", f"{folder}/at-{batch_bytes}").trigger(availableNow=True).start())
+        q.awaitTermination()
+        assert sorted(seen) == sorted(want)
+
+
 def test_changed_input_files_are_read_again_in_the_same_session(spark):
     folder = tempfile.mkdtemp(prefix="inputs-")
     for n in (3, 5):
