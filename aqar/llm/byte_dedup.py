@@ -6,7 +6,7 @@ of several documents matter. What a document has under a mark is a piece; equal
 are one, by their hash, and its bytes are cut out of one document. The pieces of some marks meet in one task, as shards that each
 have their own transform. Merging starts with the shards one after another and
 refines their interleaving: each round puts every row into the place of the suffix
-one byte longer, so after 50 rounds the order is that of the first 50 bytes, and no
+two bytes longer, so after 25 rounds the order is that of the first 50 bytes, and no
 suffix is ever compared or sorted again. Rows between which no round saw a
 difference share 50 bytes: an interval of repeats, which goes to its smallest
 document. Marks with too many different pieces are divided by further marks first.
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqar.llm.repeats import distinct_by_text, shared_marks
-from aqar.llm.texthash import U, Chunk, chunks, mix, stretch, with_missing_ids, with_whole_ids
+from aqar.llm.texthash import U, Chunk, chunks, mix, stretch, stretches, with_missing_ids, with_whole_ids
 from aqar.session import stored, stored_within
 
 WINDOW = 50
@@ -46,8 +46,7 @@ def window_marks(chunk: Chunk, sums: np.ndarray, division: int = 0) -> tuple[np.
     place = place[place + WINDOW <= chunk.end[text[:len(place)]]]
     if division == DIVISIONS:
         return place, text[place], stretch(sums, place, place + WINDOW)
-    at = np.arange(max(0, n - GRAM + 1))
-    least = mix(stretch(sums, at, at + GRAM) + U(division))
+    least = mix(stretches(sums, GRAM) + U(division))
     span = 1
     while span * 2 <= WINDOW - GRAM + 1:
         least = np.minimum(least[:-span], least[span:])
@@ -123,16 +122,21 @@ def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     key = np.zeros(n, np.int64)  # the first seven bytes, then twice as many in each round
     for k in range(7):
         key[:n - k] |= data[k:].astype(np.int64) << (8 * (6 - k))
-    span = 7
+    order = np.argsort(key)
+    key = key[order]
+    at, rank, span = np.arange(n), np.zeros(n, np.int64), 7
     while True:
-        order = np.argsort(key)
-        new = np.append(0, np.cumsum(key[order][1:] != key[order][:-1]))
-        if new[-1] == n - 1:
+        new = np.append(True, key[1:] != key[:-1])
+        first = at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]  # of the rows that are the same so far
+        rank[order[at]] = first + 1
+        tied = ~(new & np.append(new[1:], True))
+        at = at[tied]
+        if not len(at):
             return data[order - 1], order
-        rank = np.empty(n, np.int64)
-        rank[order] = new
-        key = rank * (n + 1)
-        key[:-span] += rank[span:] + 1
+        later = order[at] + span
+        key = first[tied] * (n + 1) + np.where(later < n, rank[np.minimum(later, n - 1)], 0)
+        to = np.argsort(key)
+        order[at], key = order[at][to], key[to]
         span *= 2
 
 
@@ -148,12 +152,13 @@ def interleave(transforms: list[np.ndarray], depth: int = WINDOW) -> tuple[np.nd
         longer[first + np.argsort(t, kind="stable")] = np.arange(first, first + len(t))
         first += len(t)
     row, interval = np.arange(len(joined), dtype=np.int32), np.zeros(len(joined), np.int32)
-    for _ in range(depth):
-        byte = joined[row]
-        to = np.argsort(byte, kind="stable")
-        row, byte, old = longer[row[to]], byte[to], interval[to]
+    two = joined[longer].astype(np.uint16) << 8 | joined, longer[longer]
+    for before, further in [(joined, longer)] * (depth % 2) + [two] * (depth // 2):
+        text = before[row]
+        to = np.argsort(text, kind="stable")
+        row, text, old = further[row[to]], text[to], interval[to]
         new = np.ones(len(row) + 1, bool)
-        new[1:-1] = (byte[1:] != byte[:-1]) | (old[1:] != old[:-1])
+        new[1:-1] = (text[1:] != text[:-1]) | (old[1:] != old[:-1])
         shared = ~(new[:-1] & new[1:])
         row, interval = row[shared], np.cumsum(new[:-1][shared], dtype=np.int32) - 1
     return row, interval

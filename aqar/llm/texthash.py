@@ -77,6 +77,12 @@ def stretch(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(U))
 
 
+def stretches(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each place on, as ``stretch`` gives it."""
+    _, inverse = _powers(1 << max(21, int(len(sums) - 1).bit_length()))
+    return mix((sums[size:] - sums[:-size]) * inverse[:max(0, len(sums) - size)] + U(size))
+
+
 def windows(names: np.ndarray, size: int) -> np.ndarray:
     """Hash of every ``size`` consecutive names; shorter by size - 1 than the input."""
     if len(names) < size:

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from aqar.llm import byte_dedup, exact_dedup, near_dedup, passage_dedup
+from aqar.llm import byte_dedup, exact_dedup, near_dedup, passage_dedup, texthash
 from aqar.llm.components import components
 
 NEAR = [f"word{i}" for i in range(80)]
@@ -125,6 +125,23 @@ def test_merged_transforms_find_all_suffixes_that_share_their_first_bytes():
     assert len({i for i, _ in whole}) == len({s for _, s in whole}) == len(set(whole))
 
 
+def test_merge_by_an_odd_number_of_bytes():
+    made = [byte_dedup.transform([p]) for p in (b"abcabc", b"xabcx")]
+    row, interval = byte_dedup.interleave([t for t, _ in made], depth=3)
+    starts = [(k, int(a)) for k, (_, at) in enumerate(made) for a in at]
+    same = {}
+    for r, i in zip(row, interval):
+        same.setdefault(int(i), set()).add(starts[r])
+    assert {(0, 0), (0, 3), (1, 1)} in same.values()  # where "abc" starts
+
+
+def test_hashes_of_all_stretches():
+    for text in (b"", b"short", b"a text that is longer than a stretch"):
+        sums = texthash.Chunk([text]).sums()
+        at = np.arange(max(0, len(sums) - 20))
+        assert texthash.stretches(sums, 20).tolist() == texthash.stretch(sums, at, at + 20).tolist()
+
+
 def test_digest_of_text_without_white_space(docs):
     from pyspark.sql import functions as F
     row = docs.filter("doc_id = 2").select(F.sha2(exact_dedup.without_space(F.col("text")), 256)).first()
