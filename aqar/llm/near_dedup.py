@@ -158,6 +158,19 @@ def _children(entries: DataFrame, depth: int) -> DataFrame:
     return entries.select("*", pick).select(F.xxhash64("node", token, F.get("tokens", token)).alias("node"), "doc_id").distinct()
 
 
+def _links_to_first(compared: DataFrame) -> DataFrame:
+    """Links (a, b) that connect every entry with all representatives near it (doc_id, ``first`` and ``same``).
+
+    An entry is linked with the first of them only; the others are linked with the first once for all entries that have
+    the same ones. So there is about one link for an entry, however large a group of copies is.
+    """
+    near = F.transform(F.filter(F.arrays_zip("first", "same"), lambda x: x["same"] >= NEAR), lambda x: x["first"])
+    rows = compared.select("doc_id", near.alias("near"))
+    others = rows.filter("size(near) > 1").select("near").distinct().select(F.explode(F.slice("near", 2, REPRESENTATIVES)).alias("a"),
+                                                                           F.col("near")[0].alias("b"))
+    return rows.select(F.col("doc_id").alias("a"), F.col("near")[0].alias("b")).filter("a != b").unionAll(others)
+
+
 def _looking_alike(entries: DataFrame, step: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Links (a, b) between entries (doc_id, tokens) whose tokens suggest that they are similar."""
     tree = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))).alias("node")
@@ -188,8 +201,7 @@ def _looking_alike(entries: DataFrame, step: Callable[[DataFrame, str], DataFram
                   .agg(F.sort_array(F.collect_list(F.struct("doc_id", "tokens"))).alias("r")))  # REPRESENTATIVES at most
         compared = step(large.join(chosen, "node").select("node", "doc_id", "r.doc_id", equal("tokens", F.flatten("r.tokens")).alias("same"))
                         .toDF("node", "doc_id", "first", "same").filter(F.array_max("same") >= NEAR), "near-representatives")
-        pair = F.explode(F.filter(F.arrays_zip("first", "same"), lambda x: (x["same"] >= NEAR) & (x["first"] < F.col("doc_id"))))
-        links.append(compared.select("doc_id", pair.alias("p")).select(F.col("doc_id").alias("a"), F.col("p.first").alias("b")))
+        links.append(_links_to_first(compared))
         gone = compared.filter(F.array_max("same") >= CLOSE).select("node", "doc_id")
         now, depth = large.join(gone, ["node", "doc_id"], "left_anti").select("doc_id", "tokens", "node"), depth + 1
 

@@ -75,6 +75,14 @@ def test_large_nodes_and_classes_lose_no_link(spark, monkeypatch):
         assert {r["doc_id"]: r["component_id"] for r in got.collect()} == want
 
 
+def test_links_with_representatives_grow_with_the_entries_alone(spark):
+    first = list(range(8))
+    rows = [(i, first, [64] * 8) for i in range(100)] + [(200, first, [0, 64, 0, 30] + [0] * 4), (201, [300, 301], [0, 40])]
+    links = near_dedup._links_to_first(spark.createDataFrame(rows, "doc_id long, first array<long>, same array<int>"))
+    assert links.count() <= len(rows) + 2 * len(first)
+    assert {r["id"]: r["component"] for r in components(links).collect()} == {**{i: 0 for i in (*range(1, 100), 200)}, 301: 201}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     assert {r["id"]: r["component"] for r in components(links).collect()} == {**{i: 0 for i in range(1, 41)}, 101: 100}
