@@ -73,6 +73,18 @@ def test_sums_over_several_features_at_once_are_those_of_each():
     assert np.array_equal(rows.start(), boosting.histogram(codes.T, rows.error, 128))
 
 
+@pytest.mark.parametrize("leaves, depth, summed", [(2, None, 1), (8, 1, 1), (4, None, 3), (4, 2, 2)])
+def test_only_halves_that_may_split_again_are_summed(monkeypatch, leaves, depth, summed):
+    x, y = made_up(6000)
+    rows, sizes = boosting.OwnRows(x.T.astype(np.uint8), y, [12, 12, 12]), []
+    real = boosting.OwnRows._histogram
+    monkeypatch.setattr(boosting.OwnRows, "_histogram", lambda self, own: sizes.append(len(own)) or real(self, own))
+    tree = boosting.grow(rows, Setting(1, 1.0, leaves, depth))
+    assert len(sizes) == summed and sizes[0] == 6000
+    for node, own in rows.leaf.items():
+        assert tree[node][4:] == [rows.error[own].sum(), len(own)]
+
+
 def test_missing_values_and_empty_tables(spark):
     rows = spark.createDataFrame([(None, float("nan"), 1.0, 5.0), (1.0, 2.0, 3.0, None)], "a double, b double, c double, y double")
     nodes = fit(rows, ["a", "b", "c"], "y", Setting(3, 0.1, 4))
